@@ -85,7 +85,11 @@ def route_segments(stop_events: DataFrame) -> DataFrame:
     The window is per trip (tens of rows), so no partition grows with the
     network.  One ``lead`` of a struct replaces eight separate leads.
     """
-    w = Window.partitionBy("trip_id").orderBy("stop_sequence")
+    # Rows sharing a sequence (a repeated row, a stop in two zones) pair in a
+    # fixed order so that reruns give the same segments.
+    w = Window.partitionBy("trip_id").orderBy(
+        "stop_sequence", "stop_id", "lga_name", "arrival_time", "departure_time", "shape_dist_traveled"
+    )
     paired = stop_events.withColumn("nxt", F.lead(F.struct(*_NEXT_FIELDS)).over(w))
     kept = paired.where(
         F.col("nxt").isNotNull()

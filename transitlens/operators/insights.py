@@ -198,7 +198,10 @@ def route_delay_summary(propagation: DataFrame, route: str | None = None) -> Dat
         rows = rows.where(F.col("route_short_name") == route)
     def key(value: str):
         # Greatest value, then lowest sequence, then lowest name; a null value never wins.
-        return F.when(F.col(value).isNotNull(), F.struct(-F.col(value), F.col("stop_sequence"), F.col("stop_name")))
+        return F.when(
+            F.col(value).isNotNull(),
+            F.struct(-F.col(value), F.col("stop_sequence"), F.col("stop_name").isNull(), F.col("stop_name")),
+        )
 
     return rows.groupBy("route_short_name").agg(
         F.max("total_trips_analyzed").alias("max_trips_analyzed"),

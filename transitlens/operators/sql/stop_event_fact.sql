@@ -1,0 +1,10 @@
+SELECT st.trip_id, st.stop_id, st.stop_sequence,
+       t.route_id, t.service_id, t.shape_id, t.direction_id, t.route_short_name, t.route_long_name,
+       t.route_type, t.route_type_name, t.agency_id,
+       s.stop_name, s.stop_lat, s.stop_lon, s.lga_name,
+       st.arrival_time, st.departure_time,
+       st.scheduled_arrival_seconds, st.scheduled_departure_seconds, st.departure_hour, st.departure_time_bucket,
+       st.shape_dist_traveled
+FROM timed_stop_times st
+JOIN trip_dim t ON st.trip_id = t.trip_id
+LEFT JOIN stop_dim s ON st.stop_id = s.stop_id
