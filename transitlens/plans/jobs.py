@@ -333,3 +333,77 @@ def _realtime_checks(rt: RealtimeModel, status: DataFrame, mode: str) -> DataFra
 def realtime_quality(spark, tables_dir, mode: str = REPLAY):
     rt = _rt(spark, tables_dir, mode=mode)
     return _realtime_checks(rt, poll_status(spark, tables_dir), mode)
+
+
+# builds ----------------------------------------------------------------------
+def timetable_build(spark, tables_dir):
+    """Rebuild and store the whole static model; (table_name, row_count) per stored table."""
+    from transitlens.plans.builds import timetable_build as build
+
+    counts, _report = build(_static(spark, tables_dir, store=True))
+    return counts
+
+
+def full_model_build(
+    spark, tables_dir, mode: str = REPLAY, replay_date: str = "2026-10-05", as_of: str = "2026-10-06T02:00:00Z"
+):
+    """The scheduled batch run: static and realtime tables, then every check."""
+    from transitlens.plans.builds import full_model_build as build
+
+    m = _static(spark, tables_dir, store=True)
+    rt = realtime_model(m, mode=mode, replay_date=replay_date, as_of=as_of)
+    return build(m, rt, poll_status(spark, tables_dir), mode)
+
+
+# messages --------------------------------------------------------------------
+def _messages(spark, tables_dir):
+    return _static(spark, tables_dir).raw("trip_update_messages")
+
+
+def trip_update_decode(spark, tables_dir):
+    """Decoded entities; undecodable payloads are stored in the rejects table."""
+    from transitlens.streaming.gtfs_rt import decode_messages
+
+    store = model_store(spark, tables_dir)
+    decoded = store.overwrite("trip_update_decoded", decode_messages(_messages(spark, tables_dir)))
+    store.overwrite("trip_update_rejects", decoded.where(~F.col("ok")).select("topic", "partition", "offset", F.col("error").alias("reason")))
+    return decoded.where(F.col("ok")).drop("ok", "error")
+
+
+def message_metadata(spark, tables_dir, as_of: str = "2026-10-12T00:00:00Z"):
+    from transitlens.streaming.metadata import message_metadata as meta
+
+    return meta(_messages(spark, tables_dir), as_of)
+
+
+def stop_update_flatten(spark, tables_dir, as_of: str = "2026-10-12T00:00:00Z"):
+    from transitlens.functions.timeconv import NETWORK_TZ
+    from transitlens.streaming.flatten import flatten_messages
+
+    rows, _rejects = flatten_messages(_messages(spark, tables_dir), as_of, NETWORK_TZ)
+    return rows
+
+
+def poll_status_parse(spark, tables_dir):
+    """Accepted poll rows; rejected messages are stored in the rejects table."""
+    store = model_store(spark, tables_dir)
+    accepted, rejects = parse_poll_status(_static(spark, tables_dir).raw("feed_status_messages"))
+    store.overwrite("feed_status_rejects", rejects)
+    return accepted
+
+
+def poll_status_publish(spark, tables_dir):
+    """One keyed JSON status message per accepted poll row."""
+    from transitlens.streaming.status import poll_status_messages
+
+    return poll_status_messages(poll_status(spark, tables_dir))
+
+
+def result_csv_export(spark, tables_dir):
+    """Write the top stops as CSV files with a header, then read them back."""
+    from transitlens.sources.storage import export_csv, fresh_dir, read_exported_csv
+
+    result = top_stops(spark, tables_dir)
+    path = fresh_dir(spark, "top_stops_csv")
+    export_csv(result, path)
+    return read_exported_csv(spark, path, result.schema)

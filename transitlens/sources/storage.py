@@ -52,6 +52,11 @@ def shared_dir(spark: SparkSession) -> str:
     return str(d).rstrip("/")
 
 
+def fresh_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, unused folder under the shared checkpoint folder, for one run's outputs."""
+    return f"{shared_dir(spark)}/transitlens-runs/{purpose}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 class TableStore:
     """Named tables under one root folder, replaced whole and atomically."""
 
@@ -115,6 +120,13 @@ def append_partitioned(df: DataFrame, path: str, date_col: str) -> None:
     df.write.mode("append").partitionBy(date_col).parquet(path)
 
 
+def partition_row_counts(spark: SparkSession, path: str, date_col: str) -> DataFrame:
+    """Rows per partition value of a day-partitioned table."""
+    from pyspark.sql import functions as F
+
+    return spark.read.parquet(path).groupBy(date_col).agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """CSV with one header line, no index column, RFC-4180 quoting, null as an empty field."""
     (
