@@ -78,6 +78,19 @@ _NEXT_FIELDS = [
 ]
 
 
+# Every other stop-event column, so that rows sharing a sequence (a trip listed
+# twice in the trip dimension, a stop in two zones) pair in one fixed order.
+_TIE_ORDER = TRIP_COLUMNS + [
+    "stop_name",
+    "stop_lat",
+    "stop_lon",
+    "lga_name",
+    "arrival_time",
+    "departure_time",
+    "shape_dist_traveled",
+]
+
+
 def route_segments(stop_events: DataFrame) -> DataFrame:
     """Pair each stop event with its trip's next stop, then drop invalid pairs.
 
@@ -85,11 +98,7 @@ def route_segments(stop_events: DataFrame) -> DataFrame:
     The window is per trip (tens of rows), so no partition grows with the
     network.  One ``lead`` of a struct replaces eight separate leads.
     """
-    # Rows sharing a sequence (a repeated row, a stop in two zones) pair in a
-    # fixed order so that reruns give the same segments.
-    w = Window.partitionBy("trip_id").orderBy(
-        "stop_sequence", "stop_id", "lga_name", "arrival_time", "departure_time", "shape_dist_traveled"
-    )
+    w = Window.partitionBy("trip_id").orderBy("stop_sequence", "stop_id", *_TIE_ORDER)
     paired = stop_events.withColumn("nxt", F.lead(F.struct(*_NEXT_FIELDS)).over(w))
     kept = paired.where(
         F.col("nxt").isNotNull()

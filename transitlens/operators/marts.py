@@ -104,7 +104,14 @@ def trip_starts_by_hour(stop_events: DataFrame) -> DataFrame:
     """
     starts = (
         stop_events.groupBy("trip_id")
-        .agg(F.min_by("departure_hour", "stop_sequence").alias("departure_hour"))
+        # Lowest sequence; among rows sharing it the lowest hour (null first) is
+        # the deterministic pick.  A null sequence never marks a start.
+        .agg(
+            F.min_by(
+                "departure_hour",
+                F.when(F.col("stop_sequence").isNotNull(), F.struct("stop_sequence", "departure_hour")),
+            ).alias("departure_hour")
+        )
         .where(F.col("departure_hour").between(0, 23))
         .select("departure_hour", F.lit(1).alias("n"))
     )

@@ -1,7 +1,6 @@
 WITH ordered AS (
   SELECT *, lead(struct_pack(stop_sequence, stop_id, stop_name, stop_lat, stop_lon, lga_name, shape_dist_traveled, scheduled_arrival_seconds))
-              OVER (PARTITION BY trip_id ORDER BY stop_sequence ASC NULLS FIRST, stop_id ASC NULLS FIRST, lga_name ASC NULLS FIRST,
-                    arrival_time ASC NULLS FIRST, departure_time ASC NULLS FIRST, shape_dist_traveled ASC NULLS FIRST) AS nxt
+              OVER (PARTITION BY trip_id ORDER BY stop_sequence ASC NULLS FIRST, stop_id ASC NULLS FIRST, route_id ASC NULLS FIRST, service_id ASC NULLS FIRST, shape_id ASC NULLS FIRST, direction_id ASC NULLS FIRST, route_short_name ASC NULLS FIRST, route_long_name ASC NULLS FIRST, route_type ASC NULLS FIRST, route_type_name ASC NULLS FIRST, agency_id ASC NULLS FIRST, stop_name ASC NULLS FIRST, stop_lat ASC NULLS FIRST, stop_lon ASC NULLS FIRST, lga_name ASC NULLS FIRST, arrival_time ASC NULLS FIRST, departure_time ASC NULLS FIRST, shape_dist_traveled ASC NULLS FIRST) AS nxt
   FROM stop_event_fact)
 SELECT trip_id, route_id, service_id, shape_id, direction_id, route_short_name, route_long_name, route_type, route_type_name, agency_id,
        stop_sequence AS from_stop_sequence, nxt.stop_sequence AS to_stop_sequence,
