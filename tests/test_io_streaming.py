@@ -37,12 +37,12 @@ def _write(path, text):
 def test_csv_member_scan_keeps_values_and_checks_headers(spark, scratch):
     header = ",".join(STOP_TIME_COLS)
     # Made-up rows: a quoted comma, doubled quotes, Unicode, empty and quoted-empty fields.
-    body = ['T1,08:00:00,08:00:00,S1,1,"Main St, north","say ""hi""",,,0.5,1,,', 'T2,25:10:00,n/a,S2,2,Ünïcode  ,"",,,,,,']
+    body = ['T1,08:00:00,08:00:00,S1,1,"Main St, north","say ""hi""",,0.5,1,,', 'T2,25:10:00,n/a,S2,2,Ünïcode  ,"",,,,,']
     _write(f"{scratch}/a/part-1.csv", header + "\n" + body[0] + "\n")
     _write(f"{scratch}/a/part-2.csv", header + "\n" + body[1] + "\n")
     rows = sorted(tuple(r) for r in scan_feed_csv(spark, f"{scratch}/a", "stop_times.txt").collect())
     assert rows[0][:7] == ("T1", "08:00:00", "08:00:00", "S1", "1", "Main St, north", 'say "hi"')
-    assert rows[0][7] is None and rows[1][5] == "Ünïcode  " and rows[1][6] is None
+    assert rows[0][7] is None and rows[0][8] == "0.5" and rows[1][5] == "Ünïcode  " and rows[1][6] is None
     _write(f"{scratch}/b/part-1.csv", header.replace("stop_id", "STOP_ID") + "\n" + body[0] + "\n")
     with pytest.raises(ValueError):
         scan_feed_csv(spark, f"{scratch}/b", "stop_times.txt").collect()
