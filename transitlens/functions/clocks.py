@@ -27,3 +27,16 @@ def clock_seconds(clock: Column) -> Column:
 def clock_hour_of_day(clock: Column) -> Column:
     """The clock's hour modulo 24; null if the clock is invalid."""
     return F.when(is_valid_clock(clock), F.pmod(F.split(clock, ":").getItem(0).cast("bigint"), F.lit(24)))
+
+
+def clock_parts(clock: Column) -> Column:
+    """``[h, m, s]`` as bigints for a valid clock, else null; parse once, derive the rest."""
+    return F.when(is_valid_clock(clock), F.transform(F.split(clock, ":"), lambda p: p.cast("bigint")))
+
+
+def parts_seconds(parts: Column) -> Column:
+    return parts[0] * 3600 + parts[1] * 60 + parts[2]
+
+
+def parts_hour_of_day(parts: Column) -> Column:
+    return F.pmod(parts[0], F.lit(24))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlens.functions.clocks import clock_hour_of_day, clock_seconds
+from transitlens.functions.clocks import clock_parts, parts_hour_of_day, parts_seconds
 from transitlens.functions.labels import departure_bucket
 
 TRIP_COLUMNS = [
@@ -20,18 +20,38 @@ TRIP_COLUMNS = [
 
 
 def service_times(staged_stop_times: DataFrame) -> DataFrame:
-    """Clocks to service-day seconds, departure hour (mod 24) and time-of-day bucket."""
-    hour = clock_hour_of_day(F.col("departure_time"))
-    return staged_stop_times.select(
+    """Clocks to service-day seconds, departure hour (mod 24) and time-of-day bucket.
+
+    Each clock is matched and split once into a parts column; seconds, hour
+    and bucket are derived from it in later projections (which Catalyst keeps
+    separate rather than repeating the regular expression).
+    """
+    parsed = staged_stop_times.select(
+        "trip_id",
+        "stop_id",
+        "stop_sequence",
+        "arrival_time",
+        "departure_time",
+        "shape_dist_traveled",
+        clock_parts(F.col("arrival_time")).alias("_arr"),
+        clock_parts(F.col("departure_time")).alias("_dep"),
+    )
+    timed = parsed.select(
+        "*",
+        parts_seconds(F.col("_arr")).alias("scheduled_arrival_seconds"),
+        parts_seconds(F.col("_dep")).alias("scheduled_departure_seconds"),
+        parts_hour_of_day(F.col("_dep")).alias("departure_hour"),
+    )
+    return timed.select(
         "trip_id",
         "stop_id",
         "stop_sequence",
         "arrival_time",
         "departure_time",
-        clock_seconds(F.col("arrival_time")).alias("scheduled_arrival_seconds"),
-        clock_seconds(F.col("departure_time")).alias("scheduled_departure_seconds"),
-        hour.alias("departure_hour"),
-        departure_bucket(hour).alias("departure_time_bucket"),
+        "scheduled_arrival_seconds",
+        "scheduled_departure_seconds",
+        "departure_hour",
+        departure_bucket(F.col("departure_hour")).alias("departure_time_bucket"),
         "shape_dist_traveled",
     )
 
@@ -40,13 +60,18 @@ def stop_event_fact(timed_stop_times: DataFrame, trips: DataFrame, stops: DataFr
     """Every timetabled stop visit with trip, route, stop, zone and clock attributes.
 
     Unknown trips drop the visit (inner join); unknown stops keep it with
-    null stop attributes (left join).  A hot stop is a skewed join key; AQE's
-    skew-join handling splits its partition rather than funnelling it into
-    one task.
+    null stop attributes (left join).
+
+    The stop join comes first and the trip join last, so the result leaves
+    hash-partitioned by ``trip_id``: the per-trip window of the segments and
+    the per-trip aggregates downstream reuse that partitioning instead of
+    shuffling the largest fact again.  The stop dimension is usually small
+    enough for AQE to broadcast at run time; when it is not, a hot stop is a
+    skewed key and AQE's skew-join handling splits its partition.
     """
     t = trips.select("trip_id", *TRIP_COLUMNS)
     s = stops.select("stop_id", "stop_name", "stop_lat", "stop_lon", "lga_name")
-    joined = timed_stop_times.join(t, "trip_id").join(s, "stop_id", "left")
+    joined = timed_stop_times.join(s, "stop_id", "left").join(t, "trip_id")
     return joined.select(
         "trip_id",
         "stop_id",
