@@ -129,6 +129,7 @@ def test_csv_export_round_trip(spark, scratch):
 
 
 def test_protobuf_presence_round_trip():
+    # A made-up entity: direction 0 and SCHEDULED must survive as present values.
     ent = {"entity_id": "e1", "has_trip_update": True, "trip_id": "T1", "start_date": "20261005", "schedule_relationship": "SCHEDULED",
            "route_id": "R1", "direction_id": 0, "vehicle_id": None, "vehicle_label": None, "trip_update_timestamp": 1791120000,
            "stop_time_updates": [{"stop_sequence": 0, "arrival_time": None, "stop_id": "S1"}, {"stop_sequence": 2, "arrival_time": 1791120060, "stop_id": "S2"}]}
@@ -144,6 +145,7 @@ def test_message_metadata_headers(spark):
     def h(k, v):
         return (k, None if v is None else v.encode())
 
+    # Made-up messages: repeated, legacy-only, missing and empty headers.
     rows = [
         ("t", 0, 1, [h("fetched_at", "2026-09-30T02:00:00+09:30"), h("feed_timestamp", "1790700000")]),
         ("t", 0, 2, [h("fetch_time_adelaide", "2026-10-05T23:59:00+10:30"), h("feed_timestamp", "0")]),
@@ -160,6 +162,7 @@ def test_message_metadata_headers(spark):
 
 
 def test_poll_status_parse_rejects_and_publish_law(spark):
+    # Made-up poll messages, the last four malformed on purpose.
     vals = [
         '{"feed_name": "trip_updates", "polled_at": "2026-09-30T02:00:00+09:30", "feed_timestamp": 1790700000, "entity_count": 0, "http_success": true, "error_message": null}',
         '{"feed_name": "trip_updates", "polled_at": "2026-10-06T09:00:00+10:30", "feed_timestamp": 0, "entity_count": 0, "http_success": false, "error_message": "timeout"}',
