@@ -227,3 +227,15 @@ def test_message_sink_round_trip(spark, scratch):
     write_messages(msgs, "gtfs.trip_updates", folder=f"{scratch}/out")
     back = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/out").select("key", "value", "headers")
     assert spark_rows(back) == spark_rows(msgs.select("key", "value", "headers"))
+
+
+def test_message_stream_sink_round_trip(spark, scratch):
+    from transitlens.sources.messages import write_message_stream
+
+    msgs = spark.read.parquet(f"{data_dir('sf0.001')}/trip_update_messages.parquet")
+    msgs.write.parquet(f"{scratch}/in/w0")
+    stream = scan_message_stream(spark, "t", folder=f"{scratch}/in/*")
+    q = write_message_stream(stream, "gtfs.trip_updates", f"{scratch}/ck", folder=f"{scratch}/out", trigger={"availableNow": True})
+    ingest.run_to_end([q])
+    back = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/out").select("key", "value", "headers")
+    assert spark_rows(back) == spark_rows(msgs.select("key", "value", "headers"))

@@ -61,3 +61,14 @@ def test_latest_updates_aggregate_partially_before_shuffle(spark):
     rt = realtime_model(StaticModel(spark, data_dir("sf0.001")))
     plan = _plan(rt.latest_stop_updates)
     assert plan.count("SortAggregate") + plan.count("HashAggregate") >= 2
+
+
+def test_live_window_can_prune_partitions(spark, scratch):
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/rt_update_log.parquet")
+    append_partitioned(log, f"{scratch}/log", "ingested_date")
+    typed = rt_log_typed(spark.read.parquet(f"{scratch}/log"))
+    pruned = realtime.rt_log_window(typed, "live", as_of="2026-10-06T02:00:00Z", prune_ingest_dates=True)
+    assert "PartitionFilters: [isnotnull(ingested_date), (ingested_date >= 2026-10-05)]" in _plan(pruned)
+    plain = realtime.rt_log_window(typed, "live", as_of="2026-10-06T02:00:00Z")
+    # On a log whose dates agree, both give the same rows.
+    assert pruned.count() == plain.count()

@@ -51,19 +51,22 @@ def rt_log_window(
     replay_date: str = DEFAULT_REPLAY_DATE,
     as_of: str = DEFAULT_AS_OF,
     tz: str = NETWORK_TZ,
+    prune_ingest_dates: bool = False,
 ) -> DataFrame:
     """Rows a delay rebuild reads: one replay day, or everything fetched since local yesterday.
 
     Replay filters the partition column itself, so only that day's folder is
-    scanned.  Live filters the filled-in fetch date; for logs written by this
-    library the fetch and ingest dates agree, so callers reading such a log
-    may add an ``ingested_date`` bound to prune partitions too.
+    scanned.  Live filters the filled-in fetch date, which is not a partition
+    column.  For logs whose fetch and ingest dates agree (the ingest in
+    ``transitlens.streaming`` writes them equal), ``prune_ingest_dates`` adds
+    the same bound on ``ingested_date`` so that old day folders are skipped.
     """
     if mode == REPLAY:
         return typed.where(F.col("ingested_date") == F.lit(replay_date).cast("date"))
     if mode == LIVE:
         since = F.date_sub(local_date(as_of_instant(as_of), tz), 1)
-        return typed.where(F.col("fetched_date") >= since)
+        rows = typed.where(F.col("fetched_date") >= since)
+        return rows.where(F.col("ingested_date") >= since) if prune_ingest_dates else rows
     raise ValueError(f"unknown realtime mode {mode!r}")
 
 
@@ -181,3 +184,22 @@ def delay_propagation(steps: DataFrame) -> DataFrame:
 def parse_instant(text: str) -> _dt.datetime:
     """ISO-8601 text (``Z`` or an offset) to an aware datetime."""
     return _dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+
+
+def route_punctuality(delays: DataFrame, early_minutes: int = 1, late_minutes: int = 5) -> DataFrame:
+    """Per route, the share of reported arrivals that were on time.
+
+    Over delay-fact rows with an arrival and a delay: ``on_time`` counts
+    delays from ``-early_minutes`` to ``late_minutes`` inclusive, ``early`` and
+    ``late`` the rest.  ``on_time_pct`` is rounded half away from zero to 2
+    places.  Routes are the timetable's short names (null pooled).
+    """
+    have = delays.where(F.col("actual_arrival_time").isNotNull() & F.col("delay_minutes").isNotNull())
+    d = F.col("delay_minutes")
+    g = have.groupBy("route_short_name").agg(
+        F.count(F.lit(1)).alias("reported_arrivals"),
+        F.count_if(d.between(-early_minutes, late_minutes)).alias("on_time"),
+        F.count_if(d < -early_minutes).alias("early"),
+        F.count_if(d > late_minutes).alias("late"),
+    )
+    return g.withColumn("on_time_pct", round_ratio(F.col("on_time") * F.lit(100), F.col("reported_arrivals")))

@@ -230,6 +230,11 @@ def live_delay_propagation(spark, tables_dir, as_of: str = "2026-10-06T02:00:00Z
     return _rt(spark, tables_dir, mode=LIVE, as_of=as_of).delay_propagation
 
 
+def route_punctuality(spark, tables_dir, mode: str = REPLAY, **window):
+    """Share of reported arrivals per route within one minute early to five minutes late."""
+    return _rt(spark, tables_dir, mode=mode, **window).route_punctuality
+
+
 def data_as_of(spark, tables_dir):
     return insights.data_as_of(_rt(spark, tables_dir).delay_propagation)
 

@@ -189,12 +189,14 @@ class RealtimeModel:
         mode: str = realtime.REPLAY,
         replay_date: str = realtime.DEFAULT_REPLAY_DATE,
         as_of: str = realtime.DEFAULT_AS_OF,
+        prune_ingest_dates: bool = False,
     ):
         self.static = static
         self.log = log
         self.mode = mode
         self.replay_date = replay_date
         self.as_of = as_of
+        self.prune_ingest_dates = prune_ingest_dates
         self._stored: dict[str, DataFrame] = {}
 
     def _get(self, name: str, build) -> DataFrame:
@@ -214,7 +216,9 @@ class RealtimeModel:
 
     @property
     def rt_log_window(self) -> DataFrame:
-        return realtime.rt_log_window(self.rt_log_typed, self.mode, self.replay_date, self.as_of, self.static.tz)
+        return realtime.rt_log_window(
+            self.rt_log_typed, self.mode, self.replay_date, self.as_of, self.static.tz, self.prune_ingest_dates
+        )
 
     @property
     def latest_stop_updates(self) -> DataFrame:
@@ -235,6 +239,10 @@ class RealtimeModel:
     def delay_propagation(self) -> DataFrame:
         return self._get("delay_propagation", lambda: realtime.delay_propagation(self.trip_delay_steps))
 
+    @property
+    def route_punctuality(self) -> DataFrame:
+        return realtime.route_punctuality(self.rt_delay_fact)
+
 
 def realtime_model(static: StaticModel, **window) -> RealtimeModel:
     return RealtimeModel(static, static.raw("rt_update_log"), **window)

@@ -64,7 +64,7 @@ QUERIES_WITH_SQL = [
     "corridor_select", "corridor_speed_matrix", "corridor_summary", "stop_extent", "filter_options",
     "rt_log_typed", "rt_log_window", "latest_stop_updates", "rt_delay_fact", "trip_delay_steps",
     "delay_propagation", "live_delay_propagation", "data_as_of", "route_delay_summary", "route_delay_profile",
-    "top_delay_increases", "not_null_checks", "unique_checks", "unique_key_checks", "replay_rows_check",
+    "top_delay_increases", "route_punctuality", "not_null_checks", "unique_checks", "unique_key_checks", "replay_rows_check",
     "feed_header_check",
 ]
 

@@ -62,3 +62,34 @@ def write_messages(messages: DataFrame, topic: str, folder: str | None = None, k
         "headers",
     )
     out.write.mode("append").parquet(folder)
+
+
+def write_message_stream(
+    messages: DataFrame,
+    topic: str,
+    checkpoint: str,
+    folder: str | None = None,
+    kafka_options: dict | None = None,
+    trigger: dict | None = None,
+):
+    """Continuously publish a streaming DataFrame of (key, value, headers); returns the query."""
+    body = messages.select("key", "value", "headers")
+    trigger = trigger or {"processingTime": "20 seconds"}
+    if kafka_options is not None:
+        w = (
+            body.withColumn("topic", F.lit(topic)).writeStream.format("kafka").options(**kafka_options)
+            .option("includeHeaders", "true")
+        )
+    else:
+        if folder is None:
+            raise ValueError("give a topic folder or Kafka options")
+        w = body.select(
+            F.lit(topic).alias("topic"),
+            F.spark_partition_id().alias("partition"),
+            F.monotonically_increasing_id().alias("offset"),
+            F.current_timestamp().alias("timestamp"),
+            "key",
+            "value",
+            "headers",
+        ).writeStream.format("parquet").option("path", folder)
+    return w.option("checkpointLocation", checkpoint).trigger(**trigger).start()
