@@ -237,5 +237,5 @@ def test_message_stream_sink_round_trip(spark, scratch):
     stream = scan_message_stream(spark, "t", folder=f"{scratch}/in/*")
     q = write_message_stream(stream, "gtfs.trip_updates", f"{scratch}/ck", folder=f"{scratch}/out", trigger={"availableNow": True})
     ingest.run_to_end([q])
-    back = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/out").select("key", "value", "headers")
+    back = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/out/*").select("key", "value", "headers")
     assert spark_rows(back) == spark_rows(msgs.select("key", "value", "headers"))

@@ -83,13 +83,20 @@ def write_message_stream(
     else:
         if folder is None:
             raise ValueError("give a topic folder or Kafka options")
-        w = body.select(
-            F.lit(topic).alias("topic"),
-            F.spark_partition_id().alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-            "key",
-            "value",
-            "headers",
-        ).writeStream.format("parquet").option("path", folder)
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            # One folder per micro-batch, overwritten if the batch is replayed after
+            # a restart, so every message lands exactly once.
+            out = batch.select(
+                F.lit(topic).alias("topic"),
+                F.spark_partition_id().alias("partition"),
+                (F.lit(batch_id).cast("bigint") * F.lit(1_000_000_000_000) + F.monotonically_increasing_id()).alias("offset"),
+                F.current_timestamp().alias("timestamp"),
+                "key",
+                "value",
+                "headers",
+            )
+            out.write.mode("overwrite").parquet(f"{folder}/batch-{batch_id:012d}")
+
+        w = body.writeStream.foreachBatch(publish)
     return w.option("checkpointLocation", checkpoint).trigger(**trigger).start()
