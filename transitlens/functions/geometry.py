@@ -16,7 +16,13 @@ SINGLE = "array<array<array<double>>>"
 def parse_geojson_coordinates(geometry_type: Column, coordinates: Column) -> Column:
     """Parse GeoJSON coordinate text; a Polygon is lifted to a one-part MultiPolygon."""
     return (
-        F.when(geometry_type == "Polygon", F.array(F.from_json(coordinates, SINGLE)))
+        F.when(
+            geometry_type == "Polygon",
+            # An empty coordinate array is an empty geometry (no parts), not one empty part.
+            F.when(F.size(F.from_json(coordinates, SINGLE)) == 0, F.array().cast(MULTI)).otherwise(
+                F.array(F.from_json(coordinates, SINGLE))
+            ),
+        )
         .when(geometry_type == "MultiPolygon", F.from_json(coordinates, MULTI))
         .otherwise(F.lit(None).cast(MULTI))
     )
