@@ -8,8 +8,6 @@ key holding a large share of the rows is reduced before the shuffle
 instead of being sorted whole in one task.
 """
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -181,11 +179,6 @@ def delay_propagation(steps: DataFrame) -> DataFrame:
     )
 
 
-def parse_instant(text: str) -> _dt.datetime:
-    """ISO-8601 text (``Z`` or an offset) to an aware datetime."""
-    return _dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
-
-
 def route_punctuality(delays: DataFrame, early_minutes: int = 1, late_minutes: int = 5) -> DataFrame:
     """Per route, the share of reported arrivals that were on time.
 

@@ -35,8 +35,8 @@ def model_store(spark: SparkSession, tables_dir: str) -> TableStore:
     return TableStore(spark, root)
 
 
-def _static(spark: SparkSession, tables_dir: str, store: bool = False) -> StaticModel:
-    return StaticModel(spark, tables_dir, model_store(spark, tables_dir) if store else None)
+def _static(spark: SparkSession, tables_dir: str, store: bool = False, reuse: bool = False) -> StaticModel:
+    return StaticModel(spark, tables_dir, model_store(spark, tables_dir) if store else None, reuse=reuse)
 
 
 def _stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -145,7 +145,7 @@ def trip_starts_by_hour(spark, tables_dir):
 
 
 def network_kpi(spark, tables_dir):
-    return _stored(spark, tables_dir, "network_kpi")
+    return StaticModel(spark, tables_dir, model_store(spark, tables_dir), reuse=True).materialize("network_kpi")
 
 
 # selections ------------------------------------------------------------------
@@ -192,7 +192,7 @@ def stop_extent(spark, tables_dir):
 
 
 def filter_options(spark, tables_dir):
-    m = _static(spark, tables_dir)
+    m = _static(spark, tables_dir, reuse=True)
     rt = realtime_model(m)
     zones = insights.stop_explorer_all(m.stop_visit_map, m.stop_dim).select("lga_name")
     modes = insights.route_search(m.route_lengths, None, None).select("transport_type")
@@ -284,11 +284,11 @@ def _update_key_check(rt: RealtimeModel) -> DataFrame:
 
 
 def not_null_checks(spark, tables_dir):
-    return _not_null_checks(_static(spark, tables_dir))
+    return _not_null_checks(_static(spark, tables_dir, reuse=True))
 
 
 def unique_checks(spark, tables_dir):
-    return _unique_checks(_static(spark, tables_dir))
+    return _unique_checks(_static(spark, tables_dir, reuse=True))
 
 
 def unique_key_checks(spark, tables_dir):
@@ -323,7 +323,7 @@ def _timetable_checks(m: StaticModel) -> DataFrame:
 
 
 def timetable_quality(spark, tables_dir):
-    return _timetable_checks(_static(spark, tables_dir))
+    return _timetable_checks(_static(spark, tables_dir, reuse=True))
 
 
 def _realtime_checks(rt: RealtimeModel, status: DataFrame, mode: str) -> DataFrame:

@@ -12,10 +12,7 @@ without recomputing from raw input.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from transitlens.functions.timeconv import NETWORK_TZ
 from transitlens.operators import dimensions, facts, geo, marts, realtime, staging
@@ -47,12 +44,18 @@ PARTITION_KEYS = {
 }
 
 
+# Tables several reports read; with ``reuse=True`` each is computed once and
+# checkpointed (to the shared ``spark.checkpoint.dir``) instead of recomputed per report.
+REUSED = ("stop_dim", "trip_dim", "stop_event_fact")
+
+
 class StaticModel:
-    def __init__(self, spark: SparkSession, tables_dir: str, store=None, tz: str = NETWORK_TZ):
+    def __init__(self, spark: SparkSession, tables_dir: str, store=None, tz: str = NETWORK_TZ, reuse: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
         self.store = store
         self.tz = tz
+        self.reuse = reuse
         self._stored: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
@@ -61,6 +64,9 @@ class StaticModel:
     def _get(self, name: str, build) -> DataFrame:
         if name in self._stored:
             return self._stored[name]
+        if self.reuse and name in REUSED:
+            self._stored[name] = build().checkpoint(eager=True)
+            return self._stored[name]
         return build()
 
     def materialize(self, name: str) -> DataFrame:
@@ -246,7 +252,3 @@ class RealtimeModel:
 
 def realtime_model(static: StaticModel, **window) -> RealtimeModel:
     return RealtimeModel(static, static.raw("rt_update_log"), **window)
-
-
-def column_order(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])
