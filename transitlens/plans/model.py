@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitlens.functions.timeconv import NETWORK_TZ
 from transitlens.operators import dimensions, facts, geo, marts, realtime, staging
+from transitlens.sources.storage import ensure_checkpoint_dir
 from transitlens.sources.tables import read_table
 
 # Layout keys of the stored tables: rows are range-partitioned and sorted by
@@ -65,6 +66,7 @@ class StaticModel:
         if name in self._stored:
             return self._stored[name]
         if self.reuse and name in REUSED:
+            ensure_checkpoint_dir(self.spark)
             self._stored[name] = build().checkpoint(eager=True)
             return self._stored[name]
         return build()

@@ -52,6 +52,13 @@ def shared_dir(spark: SparkSession) -> str:
     return str(d).rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the session's shared checkpoint folder if it has none."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder, for one run's outputs."""
     return f"{shared_dir(spark)}/transitlens-runs/{purpose}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
