@@ -194,3 +194,23 @@ def test_rings_are_oriented(spark):
     geom = clean_boundaries(scan_zone_geometry(zones)).collect()[0].geometry
     outer, hole = geom[0]
     assert outer == _square(0, 0, 10) and hole == _square(4, 4, 2, clockwise=True)
+
+
+def test_route_search_is_literal_and_case_insensitive(spark):
+    from transitlens.operators.insights import route_search
+
+    # Made-up routes: wildcard characters must match only themselves.
+    lengths = spark.createDataFrame(
+        [("R1", "C.1", "City Loop", 3, 5.0), ("R2", "C11", "Coast%Line", 0, 9.0), ("R3", None, "CITY express", 712, 7.0),
+         ("R4", "x", None, 99, 1.0)],
+        "route_id string, route_short_name string, route_long_name string, route_type bigint, avg_length_km double",
+    ).withColumn("min_length_km", F.col("avg_length_km")).withColumn("max_length_km", F.col("avg_length_km")).withColumn(
+        "shape_count", F.lit(1).cast("bigint"))
+    def ids(df):
+        return [r.route_id for r in df.collect()]
+
+    assert ids(route_search(lengths)) == ["R3", "R1"]
+    assert ids(route_search(lengths, text=" c.1 ")) == ["R1"]
+    assert ids(route_search(lengths, text="%")) == ["R2"]
+    assert ids(route_search(lengths, mode="Unknown", text="  ")) == ["R4"]
+    assert ids(route_search(lengths, mode="Express Bus", text="city")) == ["R3"]

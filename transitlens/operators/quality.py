@@ -79,7 +79,7 @@ def replay_has_rows(log: DataFrame, mode: str, replay_date: str) -> DataFrame:
     if mode != REPLAY:
         raise ValueError(f"unknown realtime mode {mode!r}")
     # Filter on the partition column: only that day's folder is listed and read.
-    day = log.where(F.col("ingested_date") == F.lit(replay_date).cast("date")).limit(1)
+    day = log.where(F.col("ingested_date") == F.lit(replay_date).cast("date"))
     found = day.agg(F.count(F.lit(1)).alias("n"))
     return _finish(found.select(F.lit(name).alias("check"), F.when(F.col("n") > 0, 0).otherwise(1).alias("violations")))
 
