@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from transitlens.operators import quality
 from transitlens.operators.dimensions import clean_boundaries, zone_dim_from_clean
+from transitlens.plans import checks
 from transitlens.plans.model import RealtimeModel, StaticModel
 from transitlens.sources import feed_archive, feed_csv
 from transitlens.sources.boundaries import scan_boundaries
@@ -44,9 +45,7 @@ def build_timetable(model: StaticModel) -> dict[str, DataFrame]:
 
 
 def timetable_checks(model: StaticModel) -> DataFrame:
-    from transitlens.plans.jobs import _timetable_checks
-
-    return _timetable_checks(model)
+    return checks.timetable_report(model)
 
 
 def timetable_build(model: StaticModel) -> tuple[DataFrame, DataFrame]:
@@ -58,12 +57,11 @@ def timetable_build(model: StaticModel) -> tuple[DataFrame, DataFrame]:
 
 def full_model_build(model: StaticModel, rt: RealtimeModel, status: DataFrame, mode: str) -> DataFrame:
     """Static model, realtime tables over the window, then every check, as (table_name, row_count)."""
-    from transitlens.plans.jobs import _realtime_checks
-
     stored = build_timetable(model)
     stored.update({name: rt.materialize(name) for name in REALTIME_TABLES})
-    checks = timetable_checks(model).unionByName(_realtime_checks(rt, status, mode))
-    report = model.store.overwrite("model_checks", checks)
+    report = model.store.overwrite(
+        "model_checks", timetable_checks(model).unionByName(checks.realtime_report(rt, status, mode))
+    )
     check_rows = report.select(F.concat(F.lit("check:"), F.col("check")).alias("table_name"), F.col("violations").alias("row_count"))
     return _counts(stored).unionByName(check_rows)
 

@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.operators import insights, quality
+from transitlens.plans import checks
 from transitlens.operators.realtime import LIVE, REPLAY
 from transitlens.plans.model import RealtimeModel, StaticModel, realtime_model
 from transitlens.sources.storage import TableStore, shared_dir
 from transitlens.streaming.status import parse_poll_status
 
-DEFAULT_POLL_AS_OF = "2026-10-11T13:32:00Z"
+DEFAULT_POLL_AS_OF = checks.DEFAULT_POLL_AS_OF
 
 
 def model_store(spark: SparkSession, tables_dir: str) -> TableStore:
@@ -252,48 +253,17 @@ def top_delay_increases(spark, tables_dir, route: str = "T100", k: int = 10):
 
 
 # checks ----------------------------------------------------------------------
-def _not_null_checks(m: StaticModel) -> DataFrame:
-    return (
-        quality.not_null_counts(m.route_dim, "route_dim", ["route_id"])
-        .unionByName(quality.not_null_counts(m.shape_dim, "shape_dim", ["shape_id"]))
-        .unionByName(quality.not_null_counts(m.stop_dim, "stop_dim", ["stop_id"]))
-        .unionByName(quality.not_null_counts(m.trip_dim, "trip_dim", ["trip_id"]))
-        .unionByName(quality.not_null_counts(m.zone_service, "zone_service", ["lga_name"]))
-        .unionByName(quality.not_null_counts(m.stop_event_fact, "stop_event_fact", ["trip_id", "stop_id", "stop_sequence"]))
-    )
-
-
-def _unique_checks(m: StaticModel) -> DataFrame:
-    return (
-        quality.unique_counts(m.route_dim, "route_dim", "route_id")
-        .unionByName(quality.unique_counts(m.shape_dim, "shape_dim", "shape_id"))
-        .unionByName(quality.unique_counts(m.stop_dim, "stop_dim", "stop_id"))
-        .unionByName(quality.unique_counts(m.trip_dim, "trip_dim", "trip_id"))
-        .unionByName(quality.unique_counts(m.zone_service, "zone_service", "lga_name"))
-    )
-
-
-def _event_key_check(m: StaticModel) -> DataFrame:
-    return quality.unique_key_groups(m.stop_event_fact, "unique_key:stop_event_fact", ["trip_id", "stop_sequence"])
-
-
-def _update_key_check(rt: RealtimeModel) -> DataFrame:
-    return quality.unique_key_groups(
-        rt.latest_stop_updates, "unique_key:latest_stop_updates", ["start_date", "trip_id", "stop_sequence", "stop_id"]
-    )
-
-
 def not_null_checks(spark, tables_dir):
-    return _not_null_checks(_static(spark, tables_dir, reuse=True))
+    return checks.not_null_report(_static(spark, tables_dir, reuse=True))
 
 
 def unique_checks(spark, tables_dir):
-    return _unique_checks(_static(spark, tables_dir, reuse=True))
+    return checks.unique_report(_static(spark, tables_dir, reuse=True))
 
 
 def unique_key_checks(spark, tables_dir):
     m = _static(spark, tables_dir)
-    return _event_key_check(m).unionByName(_update_key_check(realtime_model(m)))
+    return checks.event_key_report(m).unionByName(checks.update_key_report(realtime_model(m)))
 
 
 def poll_status(spark, tables_dir) -> DataFrame:
@@ -317,27 +287,13 @@ def feed_header_check(spark, tables_dir):
     return quality.feed_header_check(_static(spark, tables_dir).raw("feed_header_lines"))
 
 
-def _timetable_checks(m: StaticModel) -> DataFrame:
-    headers = quality.header_checks(quality.feed_header_check(m.raw("feed_header_lines")))
-    return _not_null_checks(m).unionByName(_unique_checks(m)).unionByName(_event_key_check(m)).unionByName(headers)
-
-
 def timetable_quality(spark, tables_dir):
-    return _timetable_checks(_static(spark, tables_dir, reuse=True))
-
-
-def _realtime_checks(rt: RealtimeModel, status: DataFrame, mode: str) -> DataFrame:
-    return (
-        quality.poll_freshness(status, mode, DEFAULT_POLL_AS_OF)
-        .unionByName(quality.source_freshness(status, mode, DEFAULT_POLL_AS_OF))
-        .unionByName(quality.replay_has_rows(rt.log, mode, rt.replay_date))
-        .unionByName(_update_key_check(rt))
-    )
+    return checks.timetable_report(_static(spark, tables_dir, reuse=True))
 
 
 def realtime_quality(spark, tables_dir, mode: str = REPLAY):
     rt = _rt(spark, tables_dir, mode=mode)
-    return _realtime_checks(rt, poll_status(spark, tables_dir), mode)
+    return checks.realtime_report(rt, poll_status(spark, tables_dir), mode)
 
 
 # builds ----------------------------------------------------------------------
