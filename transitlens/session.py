@@ -1,14 +1,16 @@
-"""Session setup: time zone, shared folder and shipping the package to Python workers."""
+"""Session setup: time zone and shipping the package to Python workers."""
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
+import time
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
 
-_SHIPPED_KEY = "transitlens.shipped"
+from transitlens.sources.storage import shared_dir
 
 
 def configure(spark: SparkSession) -> None:
@@ -16,23 +18,36 @@ def configure(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make ``transitlens`` importable in Python workers (``mapInArrow`` decoders).
-
-    On a cluster, prefer ``--py-files`` or an installed wheel; this zips the
-    imported package once per SparkContext and adds it with ``addPyFile``,
-    which serves the file to every executor.
-    """
-    sc = spark.sparkContext
-    if sc.getConf().get(_SHIPPED_KEY, "") == "1" or getattr(sc, "_transitlens_shipped", False):
-        return
+def _package_zip() -> bytes:
     pkg = os.path.dirname(os.path.abspath(__file__))
-    out = os.path.join(tempfile.mkdtemp(prefix="transitlens-pyfiles-"), "transitlens.zip")
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg):
             for f in files:
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(root, f)
                     zf.write(full, os.path.join("transitlens", os.path.relpath(full, pkg)))
-    sc.addPyFile(out)
+    return buf.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``transitlens`` importable in Python workers (``mapInArrow`` decoders).
+
+    On a cluster, prefer ``--py-files`` or an installed wheel.  Otherwise this
+    writes the package as a zip into the shared ``spark.checkpoint.dir`` (via
+    Hadoop's FileSystem) and adds it with ``addPyFile``, once per SparkContext.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_transitlens_shipped", False):
+        return
+    target = f"{shared_dir(spark)}/transitlens-pyfiles/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}/transitlens.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(_package_zip()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     sc._transitlens_shipped = True
