@@ -214,3 +214,12 @@ def test_route_search_is_literal_and_case_insensitive(spark):
     assert ids(route_search(lengths, text="%")) == ["R2"]
     assert ids(route_search(lengths, mode="Unknown", text="  ")) == ["R4"]
     assert ids(route_search(lengths, mode="Express Bus", text="city")) == ["R3"]
+
+
+def test_copied_trips_give_the_same_segments(spark):
+    stops = [("A", 1, "a", 0, 0, 0.0), ("B", 2, "b", 60, 70, 1.0), ("C", 3, "c", 150, 150, 3.0)]
+    once = facts.route_segments(_events(spark, stops))
+    # The same trip listed fifty times, as a repeated raw row would make it.
+    many = facts.route_segments(_events(spark, stops * 50))
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, once.collect()))
+    assert many.count() == 2

@@ -124,7 +124,12 @@ def route_segments(stop_events: DataFrame) -> DataFrame:
     network.  One ``lead`` of a struct replaces eight separate leads.
     """
     w = Window.partitionBy("trip_id").orderBy("stop_sequence", "stop_id", *_TIE_ORDER)
-    paired = stop_events.withColumn("nxt", F.lead(F.struct(*_NEXT_FIELDS)).over(w))
+    # Exact copies (a trip or stop repeated in the raw tables) sit next to each
+    # other in this order and pair with each other as same-stop pairs, which are
+    # dropped; so removing them first gives the same segments.  It keeps a trip
+    # copied many times from filling one window task, and on input already
+    # hash-partitioned by trip_id it adds no exchange.
+    paired = stop_events.dropDuplicates().withColumn("nxt", F.lead(F.struct(*_NEXT_FIELDS)).over(w))
     kept = paired.where(
         F.col("nxt").isNotNull()
         & F.coalesce(F.col("nxt.stop_id") != F.col("stop_id"), F.lit(False))
