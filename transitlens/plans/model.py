@@ -19,19 +19,15 @@ from transitlens.operators import dimensions, facts, geo, marts, realtime, stagi
 from transitlens.sources.storage import ensure_checkpoint_dir
 from transitlens.sources.tables import read_table
 
-# Layout keys of the stored tables: rows are range-partitioned and sorted by
-# these, so Parquet statistics prune files for the common lookups.
+# Layout keys of the stored tables that grow with the network: rows are
+# range-partitioned and sorted by these, so Parquet statistics prune files for
+# the common lookups.  Small fixed-size tables (calendar, routes, zones, shape
+# lengths) are written as they are.
 CLUSTER_KEYS = {
-    "stage_routes": ["route_type"],
     "stage_stops": ["stop_id"],
     "stage_trips": ["route_id"],
     "stage_stop_times": ["stop_id", "trip_id"],
-    "stage_calendar": ["service_id"],
     "stage_shapes": ["shape_id"],
-    "route_dim": ["route_type"],
-    "service_dim": ["service_id"],
-    "zone_dim": ["lga_name"],
-    "shape_dim": ["shape_id"],
     "stop_dim": ["lga_name"],
     "trip_dim": ["route_id", "service_id"],
     "stop_event_fact": ["route_id", "stop_id"],
