@@ -223,3 +223,25 @@ def test_copied_trips_give_the_same_segments(spark):
     many = facts.route_segments(_events(spark, stops * 50))
     assert sorted(map(tuple, many.collect())) == sorted(map(tuple, once.collect()))
     assert many.count() == 2
+
+
+def test_freshness_checks_at_the_limit_and_without_success(spark):
+    from transitlens.operators import quality
+
+    as_of = "2026-10-11T13:32:00Z"
+    def t(s):
+        return dt.datetime.fromisoformat(s)
+
+    cols = "feed_name string, polled_at timestamp, feed_timestamp timestamp, http_success boolean"
+    # Made-up polls: the last success is exactly 3 minutes old and carries a snapshot exactly 10 minutes old.
+    ok = spark.createDataFrame([("trip_updates", t("2026-10-11 13:29:00"), t("2026-10-11 13:22:00"), True),
+                                ("trip_updates", t("2026-10-11 13:31:00"), None, False)], cols)
+    assert quality.poll_freshness(ok, "live", as_of).collect()[0].passed
+    assert quality.source_freshness(ok, "live", as_of).collect()[0].passed
+    # An older snapshot in the newest successful poll fails, even though an earlier poll was fresh.
+    stale = ok.unionByName(spark.createDataFrame([("trip_updates", t("2026-10-11 13:30:00"), t("2026-10-11 13:00:00"), True)], cols))
+    assert not quality.source_freshness(stale, "live", as_of).collect()[0].passed
+    none = spark.createDataFrame([("trip_updates", t("2026-10-11 13:31:00"), None, False)], cols)
+    assert [r.violations for r in quality.poll_freshness(none, "live", as_of).collect()] == [1]
+    assert [r.violations for r in quality.source_freshness(none, "live", as_of).collect()] == [1]
+    assert quality.poll_freshness(none, "replay", as_of).collect()[0].passed

@@ -2,8 +2,8 @@
 
 ``tables_dir`` holds the landed input tables (one Parquet dataset per
 table: ``gtfs_routes``, ``gtfs_stop_times``, ``zone_features``,
-``rt_update_log``, ``feed_status_messages`` and so on).  Jobs whose output is a stored
-model table write it to the model store - under the cluster's shared
+``rt_update_log``, ``feed_status_messages`` and so on).  Jobs whose output
+is a stored model table write it to the model store - under the shared
 ``spark.checkpoint.dir`` unless ``transitlens.store`` is set - replacing the
 previous version atomically, and return the stored table read back.
 Parameters default to the network's usual values; the underlying
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.operators import insights, quality
-from transitlens.plans import checks
 from transitlens.operators.realtime import LIVE, REPLAY
+from transitlens.plans import checks
 from transitlens.plans.model import RealtimeModel, StaticModel, realtime_model
 from transitlens.sources.storage import TableStore, shared_dir
 from transitlens.streaming.status import parse_poll_status
