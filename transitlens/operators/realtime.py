@@ -96,12 +96,15 @@ def rt_delay_fact(latest: DataFrame, stop_events: DataFrame, tz: str = NETWORK_T
         "stop_name",
         "scheduled_arrival_seconds",
     )
-    # The window covers a day or two of trips while the stop-event fact spans the
-    # whole timetable: a semi-join with the window's (small, distinct) trip set
-    # trims the fact before the three-key join shuffles it.  AQE broadcasts the
-    # trip set when its measured size allows.
-    trips_seen = u.select(F.col("trip_id").alias("_trip_id")).distinct()
-    e = e.join(trips_seen, "_trip_id", "left_semi")
+    # The window holds a day or two of updates while the stop-event fact spans
+    # the whole timetable.  A semi-join with the window's distinct join keys
+    # filters the fact down to rows that can match before the left join; when
+    # that key set is small, AQE broadcasts it and the fact is only scanned,
+    # never shuffled.
+    keys_seen = u.select(
+        F.col("trip_id").alias("_trip_id"), F.col("stop_sequence").alias("_stop_sequence"), F.col("stop_id").alias("_stop_id")
+    ).distinct()
+    e = e.join(keys_seen, ["_trip_id", "_stop_sequence", "_stop_id"], "left_semi")
     cond = (u["trip_id"] == e["_trip_id"]) & (u["stop_sequence"] == e["_stop_sequence"]) & (u["stop_id"] == e["_stop_id"])
     j = u.join(e, cond, "left")
     return j.select(
