@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import io
 import os
+import tempfile
 import time
 import uuid
 import zipfile
+from collections.abc import Callable
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from transitlens.sources.storage import shared_dir
+from transitlens.sources.storage import ensure_checkpoint_dir, shared_dir
 
 
 def configure(spark: SparkSession) -> None:
@@ -51,3 +54,25 @@ def ship_package(spark: SparkSession) -> None:
         out.close()
     sc.addPyFile(target)
     sc._transitlens_shipped = True
+
+
+def prepare(spark: SparkSession) -> None:
+    """Set what every job relies on: UTC, a shared checkpoint folder, the package on the workers."""
+    configure(spark)
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="transitlens-"))
+    ensure_checkpoint_dir(spark)
+    ship_package(spark)
+
+
+def job(run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A function of ``(spark, tables_dir, ...)`` that prepares its session first."""
+
+    @wraps(run)
+    def prepared(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        prepare(spark)
+        return run(spark, *args, **kwargs)
+
+    return prepared
