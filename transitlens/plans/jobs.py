@@ -21,6 +21,7 @@ from transitlens.operators import insights, quality
 from transitlens.operators.realtime import LIVE, REPLAY
 from transitlens.plans import checks
 from transitlens.plans.model import RealtimeModel, StaticModel, realtime_model
+from transitlens.session import job
 from transitlens.sources.storage import TableStore, shared_dir
 from transitlens.streaming.status import parse_poll_status
 
@@ -49,149 +50,184 @@ def _rt(spark: SparkSession, tables_dir: str, store: bool = False, **window) ->
 
 
 # staging -------------------------------------------------------------------
+@job
 def stage_routes(spark, tables_dir):
     return _stored(spark, tables_dir, "stage_routes")
 
 
+@job
 def stage_stops(spark, tables_dir):
     return _stored(spark, tables_dir, "stage_stops")
 
 
+@job
 def stage_trips(spark, tables_dir):
     return _stored(spark, tables_dir, "stage_trips")
 
 
+@job
 def stage_stop_times(spark, tables_dir):
     return _stored(spark, tables_dir, "stage_stop_times")
 
 
+@job
 def stage_calendar(spark, tables_dir):
     return _stored(spark, tables_dir, "stage_calendar")
 
 
+@job
 def stage_shapes(spark, tables_dir):
     return _stored(spark, tables_dir, "stage_shapes")
 
 
 # dimensions ----------------------------------------------------------------
+@job
 def route_dim(spark, tables_dir):
     return _stored(spark, tables_dir, "route_dim")
 
 
+@job
 def service_dim(spark, tables_dir):
     return _stored(spark, tables_dir, "service_dim")
 
 
+@job
 def trip_dim(spark, tables_dir):
     return _stored(spark, tables_dir, "trip_dim")
 
 
+@job
 def shape_dim(spark, tables_dir):
     return _stored(spark, tables_dir, "shape_dim")
 
 
+@job
 def zone_boundary_clean(spark, tables_dir):
     from transitlens.operators.dimensions import zone_boundary_clean as clean
 
     return clean(_static(spark, tables_dir).zone_features)
 
 
+@job
 def zone_dim(spark, tables_dir):
     return _stored(spark, tables_dir, "zone_dim")
 
 
+@job
 def stop_dim(spark, tables_dir):
     return _stored(spark, tables_dir, "stop_dim")
 
 
 # facts and marts -------------------------------------------------------------
+@job
 def service_times(spark, tables_dir):
     return _static(spark, tables_dir).service_times.drop("shape_dist_traveled")
 
 
+@job
 def stop_event_fact(spark, tables_dir):
     return _stored(spark, tables_dir, "stop_event_fact")
 
 
+@job
 def route_segments(spark, tables_dir):
     return _stored(spark, tables_dir, "route_segments")
 
 
+@job
 def corridor_tagging(spark, tables_dir):
     return _static(spark, tables_dir).corridor_tagging
 
 
+@job
 def corridor_speed(spark, tables_dir):
     return _stored(spark, tables_dir, "corridor_speed")
 
 
+@job
 def stop_visit_map(spark, tables_dir):
     return _stored(spark, tables_dir, "stop_visit_map")
 
 
+@job
 def route_trip_counts(spark, tables_dir):
     return _stored(spark, tables_dir, "route_trip_counts")
 
 
+@job
 def route_lengths(spark, tables_dir):
     return _stored(spark, tables_dir, "route_lengths")
 
 
+@job
 def zone_service(spark, tables_dir):
     return _stored(spark, tables_dir, "zone_service")
 
 
+@job
 def trip_starts_by_hour(spark, tables_dir):
     return _static(spark, tables_dir).trip_starts_by_hour
 
 
+@job
 def network_kpi(spark, tables_dir):
     return StaticModel(spark, tables_dir, model_store(spark, tables_dir), reuse=True).materialize("network_kpi")
 
 
 # selections ------------------------------------------------------------------
+@job
 def stop_explorer(spark, tables_dir, route_type: int = 3, zone: str | None = None):
     m = _static(spark, tables_dir)
     return insights.stop_explorer(m.stop_visit_map, m.stop_dim, route_type, zone)
 
 
+@job
 def top_stops(spark, tables_dir, k: int = 10):
     return insights.top_stops(stop_explorer(spark, tables_dir), k)
 
 
+@job
 def busiest_bus_stops(spark, tables_dir):
     """From the raw timetable to the ten busiest bus stops, in one plan."""
     return insights.busiest_stops(stop_explorer(spark, tables_dir, route_type=3), 10)
 
 
+@job
 def top_zones(spark, tables_dir, metric: str = "scheduled_stop_visits", k: int = 15):
     return insights.top_zones(_static(spark, tables_dir).zone_service, metric, k)
 
 
+@job
 def route_search(spark, tables_dir, mode: str | None = None, text: str | None = "city"):
     return insights.route_search(_static(spark, tables_dir).route_lengths, mode, text)
 
 
+@job
 def longest_routes(spark, tables_dir, k: int = 15):
     return insights.longest_routes(route_search(spark, tables_dir, None, None), k)
 
 
+@job
 def corridor_select(spark, tables_dir, names=None):
     return insights.corridor_select(_static(spark, tables_dir).corridor_speed, names)
 
 
+@job
 def corridor_speed_matrix(spark, tables_dir):
     return insights.corridor_speed_matrix(corridor_select(spark, tables_dir))
 
 
+@job
 def corridor_summary(spark, tables_dir):
     return insights.corridor_summary(corridor_select(spark, tables_dir))
 
 
+@job
 def stop_extent(spark, tables_dir):
     return insights.stop_extent(stop_explorer(spark, tables_dir))
 
 
+@job
 def filter_options(spark, tables_dir):
     m = _static(spark, tables_dir, reuse=True)
     rt = realtime_model(m)
@@ -203,64 +239,79 @@ def filter_options(spark, tables_dir):
 
 
 # realtime --------------------------------------------------------------------
+@job
 def rt_log_typed(spark, tables_dir):
     return _rt(spark, tables_dir).rt_log_typed
 
 
+@job
 def rt_log_window(spark, tables_dir, mode: str = REPLAY, **window):
     return _rt(spark, tables_dir, mode=mode, **window).rt_log_window
 
 
+@job
 def latest_stop_updates(spark, tables_dir, mode: str = REPLAY, **window):
     return _rt(spark, tables_dir, store=True, mode=mode, **window).materialize("latest_stop_updates")
 
 
+@job
 def rt_delay_fact(spark, tables_dir, mode: str = REPLAY, **window):
     return _rt(spark, tables_dir, store=True, mode=mode, **window).materialize("rt_delay_fact")
 
 
+@job
 def trip_delay_steps(spark, tables_dir, mode: str = REPLAY, **window):
     return _rt(spark, tables_dir, mode=mode, **window).trip_delay_steps
 
 
+@job
 def delay_propagation(spark, tables_dir, mode: str = REPLAY, **window):
     return _rt(spark, tables_dir, store=True, mode=mode, **window).materialize("delay_propagation")
 
 
+@job
 def live_delay_propagation(spark, tables_dir, as_of: str = "2026-10-06T02:00:00Z"):
     return _rt(spark, tables_dir, mode=LIVE, as_of=as_of).delay_propagation
 
 
+@job
 def route_punctuality(spark, tables_dir, mode: str = REPLAY, **window):
     """Share of reported arrivals per route within one minute early to five minutes late."""
     return _rt(spark, tables_dir, mode=mode, **window).route_punctuality
 
 
+@job
 def data_as_of(spark, tables_dir):
     return insights.data_as_of(_rt(spark, tables_dir).delay_propagation)
 
 
+@job
 def route_delay_summary(spark, tables_dir, route: str | None = None):
     return insights.route_delay_summary(_rt(spark, tables_dir).delay_propagation, route)
 
 
+@job
 def route_delay_profile(spark, tables_dir, route: str = "T100"):
     return insights.route_delay_profile(_rt(spark, tables_dir).delay_propagation, route)
 
 
+@job
 def top_delay_increases(spark, tables_dir, route: str = "T100", k: int = 10):
     return insights.top_delay_increases(_rt(spark, tables_dir).delay_propagation, route, k)
 
 
 # checks ----------------------------------------------------------------------
+@job
 def not_null_checks(spark, tables_dir):
     return checks.not_null_report(_static(spark, tables_dir, reuse=True))
 
 
+@job
 def unique_checks(spark, tables_dir):
     return checks.unique_report(_static(spark, tables_dir, reuse=True))
 
 
+@job
 def unique_key_checks(spark, tables_dir):
     m = _static(spark, tables_dir)
     return checks.event_key_report(m).unionByName(checks.update_key_report(realtime_model(m)))
@@ -271,32 +322,39 @@ def poll_status(spark, tables_dir) -> DataFrame:
     return accepted
 
 
+@job
 def poll_freshness_check(spark, tables_dir, mode: str = LIVE, as_of: str = DEFAULT_POLL_AS_OF):
     return quality.poll_freshness(poll_status(spark, tables_dir), mode, as_of)
 
 
+@job
 def source_freshness_check(spark, tables_dir, mode: str = LIVE, as_of: str = DEFAULT_POLL_AS_OF):
     return quality.source_freshness(poll_status(spark, tables_dir), mode, as_of)
 
 
+@job
 def replay_rows_check(spark, tables_dir, mode: str = REPLAY, replay_date: str = "2026-10-05"):
     return quality.replay_has_rows(_static(spark, tables_dir).raw("rt_update_log"), mode, replay_date)
 
 
+@job
 def feed_header_check(spark, tables_dir):
     return quality.feed_header_check(_static(spark, tables_dir).raw("feed_header_lines"))
 
 
+@job
 def timetable_quality(spark, tables_dir):
     return checks.timetable_report(_static(spark, tables_dir, reuse=True))
 
 
+@job
 def realtime_quality(spark, tables_dir, mode: str = REPLAY):
     rt = _rt(spark, tables_dir, mode=mode)
     return checks.realtime_report(rt, poll_status(spark, tables_dir), mode)
 
 
 # builds ----------------------------------------------------------------------
+@job
 def timetable_build(spark, tables_dir):
     """Rebuild and store the whole static model; (table_name, row_count) per stored table."""
     from transitlens.plans.builds import timetable_build as build
@@ -305,6 +363,7 @@ def timetable_build(spark, tables_dir):
     return counts
 
 
+@job
 def full_model_build(
     spark, tables_dir, mode: str = REPLAY, replay_date: str = "2026-10-05", as_of: str = "2026-10-06T02:00:00Z"
 ):
@@ -321,6 +380,7 @@ def _messages(spark, tables_dir):
     return _static(spark, tables_dir).raw("trip_update_messages")
 
 
+@job
 def trip_update_decode(spark, tables_dir):
     """Decoded entities; undecodable payloads are stored in the rejects table."""
     from transitlens.streaming.gtfs_rt import decode_messages
@@ -331,12 +391,14 @@ def trip_update_decode(spark, tables_dir):
     return decoded.where(F.col("ok")).drop("ok", "error")
 
 
+@job
 def message_metadata(spark, tables_dir, as_of: str = "2026-10-12T00:00:00Z"):
     from transitlens.streaming.metadata import message_metadata as meta
 
     return meta(_messages(spark, tables_dir), as_of)
 
 
+@job
 def stop_update_flatten(spark, tables_dir, as_of: str = "2026-10-12T00:00:00Z"):
     from transitlens.functions.timeconv import NETWORK_TZ
     from transitlens.streaming.flatten import flatten_messages
@@ -345,6 +407,7 @@ def stop_update_flatten(spark, tables_dir, as_of: str = "2026-10-12T00:00:00Z"):
     return rows
 
 
+@job
 def poll_status_parse(spark, tables_dir):
     """Accepted poll rows; rejected messages are stored in the rejects table."""
     store = model_store(spark, tables_dir)
@@ -353,6 +416,7 @@ def poll_status_parse(spark, tables_dir):
     return accepted
 
 
+@job
 def poll_status_publish(spark, tables_dir):
     """One keyed JSON status message per accepted poll row."""
     from transitlens.streaming.status import poll_status_messages
@@ -360,6 +424,7 @@ def poll_status_publish(spark, tables_dir):
     return poll_status_messages(poll_status(spark, tables_dir))
 
 
+@job
 def result_csv_export(spark, tables_dir):
     """Write the top stops as CSV files with a header, then read them back."""
     from transitlens.sources.storage import export_csv, fresh_dir, read_exported_csv
