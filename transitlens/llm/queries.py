@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import exact_dedup, language_id, packing, resharding, simhash, source_mixing, toxicity
+from transitlens.llm import (
+    exact_dedup,
+    language_id,
+    line_dedup,
+    nearest_neighbours,
+    packing,
+    resharding,
+    simhash,
+    source_mixing,
+    toxicity,
+)
 from transitlens.llm.work_tables import WorkFolder
 from transitlens.session import job
 
@@ -78,3 +88,24 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and the near-duplicate group it belongs to."""
     return simhash.near_duplicate_groups(table(spark, tables_dir, "documents"))
+
+
+@job
+def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without passages of 50 words or more that an earlier place has line by line."""
+    return line_dedup.without_repeated_lines(table(spark, tables_dir, "documents"))
+
+
+@job
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest_neighbours.nearest_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+@job
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards of equal bytes, moved from the files that hold them today."""
+    docs = table(spark, tables_dir, "documents")
+    return resharding.reshard(docs, shards=24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "old_shard")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.llm.running_totals import running_totals
-from transitlens.llm.work_tables import WorkFolder
+from transitlens.llm.work_tables import WorkFolder, with_address
 
 
 def transfers(sizes: list[int], capacities: list[int]) -> list[tuple[int, int, int]]:
@@ -40,15 +40,26 @@ def equal_capacities(total: int, shards: int) -> list[int]:
     return [total // shards + (i < total % shards) for i in range(shards)]
 
 
-def reshard(docs: DataFrame, old_shard: Column, shards: int, work: WorkFolder | None = None) -> DataFrame:
+def file_number(docs: DataFrame, work: WorkFolder) -> tuple[DataFrame, Column]:
+    """``docs`` with their address, and the number of the file that holds each row, in the order of the files' names."""
+    placed = with_address(docs, ["doc_id", "text"], work)
+    # One name for each file, from Spark's own listing.
+    names = sorted(r.file for r in placed.select("address.file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(names)), "old_shard int, file string")
+    return placed.join(F.broadcast(numbers), F.col("address.file") == F.col("file")), F.col("old_shard")
+
+
+def reshard(docs: DataFrame, shards: int, old_shard: Column | None = None) -> DataFrame:
     """``doc_id, size, text_crc32, old_shard, shard, slot`` for every row, in ``shards`` shards of nearly equal bytes.
 
     A row's size is its text's UTF-8 bytes plus 8; a null text has none.
-    ``old_shard`` numbers today's shards from 0.  Each shard's rows are lined up
+    ``old_shard`` numbers today's shards from 0; by default, each file is one.  Each shard's rows are lined up
     by hash; a shard keeps its head and gives its tail to others, so sizes miss
     their capacity by less than a row.  ``slot`` numbers a shard's rows from 0.
     """
-    work = work or WorkFolder(docs.sparkSession, "resharding")
+    work = WorkFolder(docs.sparkSession, "resharding")
+    if old_shard is None:
+        docs, old_shard = file_number(docs, work)
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = work.save("sizes", docs.select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
