@@ -81,9 +81,9 @@ def _with_groups(docs: DataFrame, work: WorkFolder, digest) -> DataFrame:
 
     # Full bytes of every hit against the content at the retained address.
     repeated = state.where("copies > 1").select("digest", F.col("keep.address").alias("kept_at"))
-    contents = work.save("contents", texts.join(repeated, "digest").where("address = kept_at")
-                         .select("digest", "kept_at", F.col("text").alias("kept_text")))
-    differing = texts.join(contents, "digest").where("address <> kept_at and text <> kept_text")
+    hits = work.save("hits", texts.join(repeated, "digest"))
+    contents = hits.where("address = kept_at").select("digest", F.col("text").alias("kept_text"))
+    differing = hits.join(contents, "digest").where("address <> kept_at and text <> kept_text")
     # Another text with the same digest: its rows form groups of their own.
     strays = work.save("strays", differing.select("digest", "text", "doc_id", "address"))
     own = strays.groupBy("digest", "text").agg(
@@ -115,7 +115,7 @@ def exact_duplicates(docs: DataFrame, digest=sha256) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, unchanged."""
     work = WorkFolder(docs.sparkSession, "drop-duplicates")
-    placed = with_address(docs, docs.columns, work)
+    placed = with_address(docs, ["doc_id", "text"], work)
     groups = _with_groups(placed, work, sha256)
     dropped = work.save("dropped", groups.where("address <> keep.address").select("address"))
-    return placed.join(dropped, "address", "left_anti").select(*docs.columns)
+    return placed.select("doc", "address").join(dropped.hint("merge"), "address", "left_anti").select("doc.*")

@@ -94,13 +94,13 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     null stays null.
     """
     work = WorkFolder(docs.sparkSession, "line-dedup")
-    placed = with_address(docs, docs.columns, work).withColumn("address", F.xxhash64("address"))
-    runs = work.save("runs", repeated_stretches(placed.select("doc_id", "text", F.col("address").alias("place")), min_words, work))
-    lines = F.split("text", "\n", -1)
+    placed = with_address(docs, ["doc_id", "text"], work).withColumn("place", F.xxhash64("address"))
+    runs = work.save("runs", repeated_stretches(placed.select("doc_id", "text", "place"), min_words, work))
+    lines = F.split("doc.text", "\n", -1)
     inside = lambda i: F.exists("runs", lambda r: (r["start"] <= i) & (i <= r["end"]))
     kept = F.filter(lines, lambda line, i: ~inside(i))
-    joined = placed.join(runs.withColumnRenamed("place", "address"), "address", "left")
-    text = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    joined = placed.select("doc", "place").join(runs.hint("merge"), "place", "left")
+    text = F.when(F.col("runs").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
     removed = F.when(F.col("runs").isNull(), F.lit(0)).otherwise(F.size(lines) - F.size(kept))
-    return joined.select(*[text.alias("text") if c == "text" else joined[c] for c in docs.columns if c != "removed_lines"],
+    return joined.select(*[(text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns if c != "removed_lines"],
                          removed.alias("removed_lines"))

@@ -258,8 +258,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     Of several rows with that id, the first stored stays.
     """
     work = WorkFolder(docs.sparkSession, "drop-near-duplicates")
-    placed = with_address(docs, docs.columns, work)
+    placed = with_address(docs, ["doc_id", "text"], work)
     groups = _grouped(placed, shingle, radius, work, ["address"])
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "address")).alias("first")
     kept = work.save("kept", groups.groupBy("root").agg(first).select("first.address"))
-    return placed.join(kept, "address", "left_semi").select(*docs.columns)
+    return placed.select("doc", "address").join(kept.hint("merge"), "address", "left_semi").select("doc.*")

@@ -102,7 +102,8 @@ def mixed(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float
           seed: int = 0) -> DataFrame:
     """The rows of ``docs`` that enter the mix, each as often as it does."""
     work = WorkFolder(docs.sparkSession, "mix")
-    placed = with_address(docs, docs.columns, work)
+    placed = with_address(docs, ["doc_id", "text", *levels], work)
     plan = copies(placed, levels, weights, share=share, epochs=epochs, seed=seed, work=work)
     taken = work.save("taken", plan.where("copies > 0").select("address", F.sequence(F.lit(1), "copies").alias("epochs")))
-    return placed.join(taken, "address").withColumn("epoch", F.explode("epochs")).select(*docs.columns)
+    joined = placed.select("doc", "address").join(taken.hint("merge"), "address")
+    return joined.select("doc", F.explode("epochs").alias("epoch")).select("doc.*")

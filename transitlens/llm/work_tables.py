@@ -30,19 +30,24 @@ class WorkFolder:
 
 
 def with_address(docs: DataFrame, columns: list[str], work: WorkFolder) -> DataFrame:
-    """``columns`` of ``docs`` plus ``address``: the file and row number that hold the row.
+    """``columns`` of ``docs``, ``doc`` with all its columns, and ``address``: the file and row number that hold the row.
 
     The address tells apart rows that agree in every column.  Rows read straight
     from Parquet already have one; any other input is stored first.
+
+    Decisions about rows come back to their texts by a join on the address.  Such
+    joins ask for a merge: decisions grow with the corpus, so a plan that sends
+    them to every executor would hold on small inputs only.
     """
     def addressed(df: DataFrame) -> DataFrame:
         place = df.metadataColumn("_metadata")
         return df.select(
             *[df[c] for c in columns],
+            F.struct(*[df[c] for c in docs.columns]).alias("doc"),
             F.struct(place["file_path"].alias("file"), place["row_index"].alias("row")).alias("address"),
         )
 
     try:
         return addressed(docs)
     except AnalysisException:
-        return addressed(work.save("input", docs.select(*columns)))
+        return addressed(work.save("input", docs))
