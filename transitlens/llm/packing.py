@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from functools import cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,35 +21,52 @@ from transitlens.llm.running_totals import running_totals
 from transitlens.llm.work_tables import WorkFolder
 
 #: Bytes of words and ids that a worker remembers.
-REMEMBERED = 64 << 20
+REMEMBERED = 128 << 20
 PIECES = "array<struct<start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint>>"
 
 
 class WordIds:
-    """Token ids as little-endian 32-bit bytes, for a tokenizer that drops white space.
+    """Token ids as little-endian 32-bit bytes, for a lower-casing tokenizer that drops white space.
 
-    Such a tokenizer treats words apart, so each distinct word is encoded once.
+    Such a tokenizer treats words apart, so a word that is remembered isn't
+    encoded again.  Unknown words are encoded in one text, between special tokens.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.border, token = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
+        self.between = f" {token.content} "
         self.known: dict[bytes, bytes] = {}
         self.size = 0
 
+    def _learn(self, words: list[bytes]) -> None:
+        text = self.between.join([w.decode("utf-8", "replace") for w in words])
+        ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        ends = [*np.flatnonzero(ids == self.border).tolist(), len(ids)]
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(words, ends, strict=True):
+            self.known[word] = raw[4 * start : 4 * end]
+            start = end + 1
+        self.size += len(raw) + sum(map(len, words)) + 170 * len(words)
+
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if new and self.size > REMEMBERED:
+        if b"<|" in text:  # may name a special token, which case and borders would change
+            return np.array(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+        words = text.lower().split()
+        if self.size > REMEMBERED:
             self.known, self.size = {}, 0
-            new = list(dict.fromkeys(words))
-        if new:
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            for word, got in zip(new, found, strict=True):
-                self.known[word] = ids = b"".join([i.to_bytes(4, "little") for i in got.ids])
-                self.size += len(word) + len(ids) + 150
-        return b"".join(map(self.known.__getitem__, words))
+        known = self.known
+        if new := {w for w in words if w not in known}:
+            # Stops after a letter are tokens of their own.
+            parts = {w: (base, w[len(base) :]) for w in new if (base := w.rstrip(b".,")) != w and base[-1:].isalpha()}
+            alone = (new - parts.keys()) | {p for pair in parts.values() for p in pair if p not in known}
+            if alone:
+                self._learn(list(alone))
+            known.update({w: known[base] + known[stops] for w, (base, stops) in parts.items()})
+            self.size += 250 * len(parts)
+        return b"".join(map(known.__getitem__, words))
 
 
 @cache
