@@ -245,3 +245,75 @@ def test_freshness_checks_at_the_limit_and_without_success(spark):
     assert [r.violations for r in quality.poll_freshness(none, "live", as_of).collect()] == [1]
     assert [r.violations for r in quality.source_freshness(none, "live", as_of).collect()] == [1]
     assert quality.poll_freshness(none, "replay", as_of).collect()[0].passed
+
+
+def test_ratios_round_half_away_from_zero_exactly(spark):
+    from transitlens.functions.numeric import round_ratio
+
+    # 12.344999999, a true half, a negative half and a large sum.
+    rows = [(12_344_999_999, 10**9), (1_005, 1_000), (-1_005, 1_000), (123_456_789_012_345, 1_000)]
+    got = spark.createDataFrame(rows, "n long, d long").select(round_ratio(F.col("n"), F.col("d"))).collect()
+    assert [r[0] for r in got] == [12.34, 1.01, -1.01, 123_456_789_012.35]
+
+
+def test_an_empty_partitioned_table_reads_back(spark):
+    from transitlens.sources.storage import TableStore, fresh_dir
+
+    store = TableStore(spark, fresh_dir(spark, "empty"))
+    empty = spark.createDataFrame([], "day date, n long")
+    assert store.overwrite("t", empty, partition_by=["day"]).count() == 0
+    assert store.read("t").dtypes == [("day", "date"), ("n", "bigint")] and store.read("t").count() == 0
+
+
+def test_a_null_header_line_is_a_present_member(spark):
+    from transitlens.operators.quality import feed_header_check
+
+    lines = spark.createDataFrame([("a.zip", "stops.txt", None)], "archive_path string, member string, header_line string")
+    got = {r.member: (r.present, r.passed) for r in feed_header_check(lines, {"stops.txt": ["x"], "trips.txt": ["y"]}).collect()}
+    assert got == {"stops.txt": (True, False), "trips.txt": (False, False)}
+
+
+def test_published_polls_parse_back(spark):
+    from transitlens.streaming.status import parse_poll_status, poll_status_messages
+
+    # Made-up polls: a fraction of a second, other offsets, and a value that is not UTF-8.
+    body = '{"feed_name": "f", "polled_at": "%s", "feed_timestamp": 5, "entity_count": 1, "http_success": true}'
+    times = ["2026-10-06T09:00:00.25+10:30", "2026-10-06T14:00:00Z", "2026-10-06T23:30:00-05:00", "2026-10-06T01:00:00+13:00"]
+    rows = [("t", 0, i, (body % t).encode()) for i, t in enumerate(times)] + [("t", 0, 9, b"\xff{}")]
+    accepted, rejects = parse_poll_status(spark.createDataFrame(rows, "topic string, partition int, offset long, value binary"))
+    sent = poll_status_messages(accepted).selectExpr("'t' topic", "0 partition", "0L offset", "value")
+    assert sorted(map(tuple, parse_poll_status(sent)[0].collect())) == sorted(map(tuple, accepted.collect()))
+    assert accepted.count() == 4 and [(r.offset, r.reason) for r in rejects.collect()] == [(9, "not a JSON object")]
+
+
+def test_a_time_beyond_timestamps_rejects_its_message():
+    from transitlens.streaming.gtfs_rt import decode_entity, encode_entity
+
+    got = decode_entity(encode_entity({"entity_id": "e", "has_trip_update": True, "trip_id": "t", "trip_update_timestamp": 1 << 63}))
+    assert not got["ok"] and got["error"] == "time out of range"
+
+
+def test_loading_keeps_the_archive_landed_last(spark, tmp_path):
+    import os
+    import zipfile
+
+    import pytest
+
+    from transitlens.plans.builds import ingest_static_feed
+    from transitlens.sources.schemas import MEMBER_COLUMNS
+    from transitlens.sources.storage import TableStore, fresh_dir
+
+    def land(name, value, landed):
+        with zipfile.ZipFile(tmp_path / name, "w") as z:
+            for member, columns in MEMBER_COLUMNS.items():
+                z.writestr(member, ",".join(columns) + "\n" + ",".join([value] * len(columns)) + "\n")
+        os.utime(tmp_path / name, (landed, landed))
+
+    store = TableStore(spark, fresh_dir(spark, "raw"))
+    land("october.zip", "new", 2_000_000)
+    land("september.zip", "old", 1_000_000)
+    assert [ingest_static_feed(spark, str(tmp_path), store).count() for _ in range(3)] == [6, 0, 0]
+    (tmp_path / "november.zip").write_bytes((tmp_path / "october.zip").read_bytes()[:200])
+    with pytest.raises(ValueError, match="header check"):
+        ingest_static_feed(spark, str(tmp_path), store)
+    assert store.read("gtfs_routes").first().route_id == "new"

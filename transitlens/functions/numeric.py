@@ -21,9 +21,9 @@ def round_ratio(num: Column, den: Column, places: int = 2) -> Column:
     scale = 10**places
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    q = F.floor((F.abs(n) * F.lit(2 * scale) + d) / (d * F.lit(2)))
-    # floor() on a decimal quotient is exact: Spark keeps enough scale for it
-    # and the integer part is what matters.
+    whole, part = F.abs(n) * F.lit(2 * scale) + d, d * F.lit(2)
+    # Without its remainder, the quotient is a whole number, which no rounding of decimals can change.
+    q = F.round((whole - whole % part) / part, 0)
     return F.when(d.isNull() | (d == 0), F.lit(None).cast("double")).otherwise(
         (F.signum(n) * q).cast("double") / F.lit(float(scale))
     )

@@ -84,15 +84,17 @@ def replay_has_rows(log: DataFrame, mode: str, replay_date: str) -> DataFrame:
     return _finish(found.select(F.lit(name).alias("check"), F.when(F.col("n") > 0, 0).otherwise(1).alias("violations")))
 
 
-def feed_header_check(header_lines: DataFrame, expected=None) -> DataFrame:
+def feed_header_check(header_lines: DataFrame, expected=None, archives: DataFrame | None = None) -> DataFrame:
     """Check the first line of every expected member of every archive.
 
     The line loses one leading BOM and outer white space, is split on commas
     and must equal the expected names exactly (order and case).  A missing
-    member gives a row with present = false and passed = false.
+    member gives a row with present = false and passed = false.  ``archives``
+    (archive_path) names those to check if some may have no member at all.
     """
     expected = MEMBER_COLUMNS if expected is None else expected
-    archives = header_lines.select("archive_path").distinct()
+    if archives is None:
+        archives = header_lines.select("archive_path").distinct()
     # Pair every archive with every expected member by exploding a literal
     # array of members per archive (no join needed).
     member_list = F.array(
@@ -101,10 +103,10 @@ def feed_header_check(header_lines: DataFrame, expected=None) -> DataFrame:
     pairs = archives.select("archive_path", F.explode(member_list).alias("m")).select("archive_path", "m.*")
     line = F.regexp_replace(F.col("header_line"), r"\A\x{FEFF}", "")
     line = F.regexp_replace(line, r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
-    got = header_lines.select("archive_path", "member", F.split(line, ",").alias("names"))
+    got = header_lines.select("archive_path", "member", F.split(line, ",").alias("names"), F.lit(True).alias("found"))
     j = pairs.join(got, ["archive_path", "member"], "left")
     return j.groupBy("archive_path", "member").agg(
-        F.max(F.col("names").isNotNull()).alias("present"),
+        F.coalesce(F.max("found"), F.lit(False)).alias("present"),
         F.coalesce(F.max(F.col("names") == F.col("expected")), F.lit(False)).alias("passed"),
     )
 

@@ -69,6 +69,9 @@ def full_model_build(model: StaticModel, rt: RealtimeModel, status: DataFrame, m
 def ingest_static_feed(spark: SparkSession, archives_path: str, store: TableStore, pattern: str = "*.zip") -> DataFrame:
     """Land the newest changed timetable archive and replace the six raw tables.
 
+    Raw tables hold one snapshot, that of the archive landed last; older ones
+    that are new or changed count as superseded and are never loaded later.
+
     Order: hash and skip an unchanged archive; unpack; check every member's
     header (a failed or missing member stops the load before any table is
     written); read each member with its all-string schema; replace each raw
@@ -78,20 +81,20 @@ def ingest_static_feed(spark: SparkSession, archives_path: str, store: TableStor
     archives = feed_archive.read_archives(spark, archives_path, pattern)
     manifest = store.read("feed_manifest") if store.exists("feed_manifest") else None
     changed = feed_archive.detect_changed(feed_archive.content_hashes(archives), manifest).where("changed")
-    # Raw tables hold one snapshot, so only the newest changed archive is loaded.
-    newest = changed.agg(F.max("archive_path").alias("archive_path")).where(F.col("archive_path").isNotNull())
+    newest = archives.agg(F.max(F.struct("landed_at", F.col("path").alias("archive_path"))).alias("last")).select("last.archive_path")
+    newest = newest.join(changed.select("archive_path"), "archive_path")
     todo = archives.join(newest.select(F.col("archive_path").alias("path")), "path")
     if todo.isEmpty():
         return spark.createDataFrame([], "member string, rows_loaded bigint")
     lines = feed_archive.member_lines(feed_archive.unpack_members(todo)).persist()
-    report = quality.feed_header_check(feed_archive.header_lines(lines))
-    failed = report.where(~F.col("passed")).limit(20).collect()
+    report = quality.feed_header_check(feed_archive.header_lines(lines), archives=todo.select(F.col("path").alias("archive_path")))
+    failed = report.where(~F.col("passed")).collect()
     if failed:
         lines.unpersist()
         raise ValueError("feed header check failed: " + "; ".join(f"{r.archive_path}/{r.member} present={r.present}" for r in failed))
     loaded = {member: store.overwrite(table, feed_csv.parse_member_lines(lines, member)) for member, table in MEMBER_TABLES.items()}
     lines.unpersist()
-    entry = feed_archive.manifest_rows(changed.join(newest, "archive_path"))
+    entry = feed_archive.manifest_rows(changed)
     store.overwrite("feed_manifest", manifest.unionByName(entry) if manifest is not None else entry)
     return _counts(loaded, "member").withColumnRenamed("row_count", "rows_loaded")
 
@@ -104,6 +107,8 @@ def load_boundaries(spark: SparkSession, path: str, member: str, store: TableSto
     if store.exists("zone_dim") and changed.where("changed").isEmpty():
         return store.read("zone_dim")
     features = scan_boundaries(spark, path, member, pattern)
+    if features.isEmpty():
+        raise ValueError(f"no boundary feature in {member} under {path}; the stored zones stay as they are")
     staged = store.overwrite("stage_boundaries", features)
     zones = store.overwrite("zone_dim", zone_dim_from_clean(clean_boundaries(staged)))
     new_rows = feed_archive.manifest_rows(changed)

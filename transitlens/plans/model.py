@@ -21,18 +21,15 @@ from transitlens.sources.tables import read_table
 
 # Layout keys of the stored tables that grow with the network: rows are
 # range-partitioned and sorted by these, so Parquet statistics prune files for
-# the common lookups.  Small fixed-size tables (calendar, routes, zones, shape
+# the common lookups.  The last key has many values, so that a busy route or
+# zone fills several ranges.  Staged tables are read whole.  Small fixed-size tables (calendar, routes, zones, shape
 # lengths) are written as they are.
 CLUSTER_KEYS = {
-    "stage_stops": ["stop_id"],
-    "stage_trips": ["route_id"],
-    "stage_stop_times": ["stop_id", "trip_id"],
-    "stage_shapes": ["shape_id"],
-    "stop_dim": ["lga_name"],
-    "trip_dim": ["route_id", "service_id"],
-    "stop_event_fact": ["route_id", "stop_id"],
-    "route_segments": ["route_id", "from_stop_id"],
-    "rt_delay_fact": ["route_id", "stop_id"],
+    "stop_dim": ["lga_name", "stop_id"],
+    "trip_dim": ["route_id", "service_id", "trip_id"],
+    "stop_event_fact": ["route_id", "stop_id", "trip_id"],
+    "route_segments": ["route_id", "from_stop_id", "trip_id"],
+    "rt_delay_fact": ["route_id", "stop_id", "trip_id"],
 }
 
 PARTITION_KEYS = {

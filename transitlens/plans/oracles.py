@@ -59,7 +59,7 @@ QUERIES_WITH_SQL = [
     "stage_routes", "stage_stops", "stage_trips", "stage_stop_times", "stage_calendar", "stage_shapes",
     "route_dim", "service_dim", "trip_dim", "shape_dim", "zone_boundary_clean", "zone_dim", "stop_dim",
     "service_times", "stop_event_fact", "route_segments", "corridor_tagging", "corridor_speed",
-    "stop_visit_map", "route_trip_counts", "route_lengths", "zone_service", "trip_starts_by_hour", "network_kpi",
+    "stop_visit_map", "route_trip_counts", "route_lengths", "zone_service", "trip_starts_by_hour",
     "stop_explorer", "top_stops", "busiest_bus_stops", "top_zones", "route_search", "longest_routes",
     "corridor_select", "corridor_speed_matrix", "corridor_summary", "stop_extent", "filter_options",
     "rt_log_typed", "rt_log_window", "latest_stop_updates", "rt_delay_fact", "trip_delay_steps",

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,13 @@ def _unzip_batches(batches, wanted):
                 names = {n.rsplit("/", 1)[-1]: n for n in zf.namelist() if not n.endswith("/")}
                 for member in wanted:
                     if member in names:
+                        try:
+                            content = zf.read(names[member])
+                        except (zipfile.BadZipFile, zlib.error, EOFError):
+                            continue
                         paths.append(path)
                         members.append(member)
-                        contents.append(zf.read(names[member]))
+                        contents.append(content)
         yield pa.RecordBatch.from_pydict(
             {"archive_path": pa.array(paths, pa.string()), "member": pa.array(members, pa.string()),
              "content": pa.array(contents, pa.binary())}
@@ -41,12 +46,17 @@ def _unzip_batches(batches, wanted):
 
 
 def read_archives(spark: SparkSession, path: str, pattern: str = "*.zip") -> DataFrame:
-    """Archive files as (path, content) rows."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path).select("path", "content")
+    """Archive files as (path, content, landed_at) rows."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path).select(
+        "path", "content", F.col("modificationTime").alias("landed_at"))
 
 
 def unpack_members(archives: DataFrame, members=None) -> DataFrame:
-    """(archive_path, member, content) for each wanted member present; others are ignored."""
+    """(archive_path, member, content) for each wanted member present; others are ignored.
+
+    Members that cannot be read are absent, and an unreadable archive has none:
+    check the result against the members expected before replacing anything.
+    """
     wanted = list(MEMBER_COLUMNS) if members is None else list(members)
     return archives.select("path", "content").mapInArrow(lambda it: _unzip_batches(it, wanted), UNPACKED_SCHEMA)
 

@@ -13,10 +13,12 @@ works on HDFS, object stores and local disk.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -32,9 +34,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def touch(spark: SparkSession, path: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -88,7 +103,9 @@ class TableStore:
         v = self.current_version(name)
         if v is None:
             raise FileNotFoundError(f"no committed version of table {name!r} under {self.root}")
-        return self.spark.read.parquet(f"{self.table_dir(name)}/{v}")
+        folder = f"{self.table_dir(name)}/{v}"
+        schema = StructType.fromJson(json.loads(read_text(self.spark, f"{folder}/{COMMIT_MARKER}")))
+        return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
 
     def overwrite(
         self,
@@ -114,9 +131,10 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        touch(self.spark, f"{target}/{COMMIT_MARKER}")
+        # An empty partitioned table has no file that tells its schema, so the marker keeps it.
+        write_text(self.spark, f"{target}/{COMMIT_MARKER}", df.schema.json())
         # Partition columns come back last from a partitioned folder; restore the order.
-        return self.spark.read.parquet(target).select(*df.columns)
+        return self.spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
 def append_partitioned(df: DataFrame, path: str, date_col: str) -> None:
@@ -143,18 +161,23 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .csv(path)
     )
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """An exported CSV read back: an empty field is null, a quoted empty one is empty text."""
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        # Any text that no field holds; else quoted empty fields would be null too.
+        .option("nullValue", "\x00")
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .csv(path)

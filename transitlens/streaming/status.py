@@ -17,9 +17,10 @@ OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 def parse_poll_status(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted poll rows, rejects).  Rejected: not a JSON object, a required
     key missing or null, or a poll time without a UTC offset."""
-    text = F.decode(F.col("value"), "UTF-8")
+    raw = F.col("value").cast("string")
+    text = F.when(F.is_valid_utf8(raw), raw)
     keys = F.json_object_keys(text)
-    p = messages.select("topic", "partition", "offset", text.alias("_text"), keys.alias("_keys"), F.from_json(text, STATUS_JSON).alias("j"))
+    p = messages.select("topic", "partition", "offset", F.make_valid_utf8(raw).alias("_text"), keys.alias("_keys"), F.from_json(text, STATUS_JSON).alias("j"))
     polled_at = F.try_to_timestamp(F.col("j.polled_at"))
     reason = (
         F.when(F.col("_keys").isNull(), "not a JSON object")
@@ -50,24 +51,38 @@ def parse_poll_status(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejects
 
 
-def iso_local(instant, tz: str = NETWORK_TZ):
-    """ISO-8601 local time in ``tz`` with its UTC offset, e.g. 2026-09-30T02:00:00+09:30."""
-    local = F.from_utc_timestamp(instant, tz)
-    offset_min = ((F.unix_micros(local) - F.unix_micros(instant)) / 60_000_000).cast("int")
+def _offset_minutes(instant, tz: str):
+    return ((F.unix_micros(F.from_utc_timestamp(instant, tz)) - F.unix_micros(instant)) / 60_000_000).cast("int")
+
+
+def _iso(instant, offset_min):
+    """ISO-8601 time at an offset from UTC; a fraction of a second is written if there is one."""
+    local = F.timestamp_micros(F.unix_micros(instant) + offset_min.cast("long") * 60_000_000)
     sign = F.when(offset_min < 0, "-").otherwise("+")
     hh = F.lpad((F.abs(offset_min) / 60).cast("int").cast("string"), 2, "0")
     mm = F.lpad(F.pmod(F.abs(offset_min), F.lit(60)).cast("string"), 2, "0")
-    wall = F.concat(
-        F.date_format(F.timestamp_add("MICROSECOND", F.unix_micros(local), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")), "yyyy-MM-dd'T'HH:mm:ss")
-    )
-    return F.concat(wall, sign, hh, F.lit(":"), mm)
+    clock = F.timestamp_add("MICROSECOND", F.unix_micros(local), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    fraction = F.when(F.unix_micros(instant) % 1_000_000 == 0, "").otherwise(F.date_format(clock, ".SSSSSS"))
+    return F.concat(F.date_format(clock, "yyyy-MM-dd'T'HH:mm:ss"), fraction, sign, hh, F.lit(":"), mm)
+
+
+def iso_local(instant, tz: str = NETWORK_TZ):
+    """ISO-8601 local time in ``tz`` with its UTC offset, e.g. 2026-09-30T02:00:00+09:30."""
+    return _iso(instant, _offset_minutes(instant, tz))
+
+
+def iso_on_date(instant, date, tz: str = NETWORK_TZ):
+    """``iso_local``, or at the offset that puts the instant on ``date`` where ``tz`` doesn't."""
+    offsets = F.array(_offset_minutes(instant, tz), F.lit(0), F.lit(-12 * 60), F.lit(14 * 60))
+    on_date = F.filter(offsets, lambda o: F.substring(_iso(instant, o), 1, 10) == date.cast("string"))
+    return _iso(instant, F.coalesce(F.try_element_at(on_date, F.lit(1)), offsets[0]))
 
 
 def poll_status_messages(polls: DataFrame, tz: str = NETWORK_TZ) -> DataFrame:
     """One keyed JSON message per poll; null fields are written as JSON null, never omitted."""
     body = F.struct(
         F.col("feed_name"),
-        iso_local(F.col("polled_at"), tz).alias("polled_at"),
+        iso_on_date(F.col("polled_at"), F.col("polled_date"), tz).alias("polled_at"),
         F.unix_seconds(F.col("feed_timestamp")).alias("feed_timestamp"),
         F.col("entity_count"),
         F.col("http_success"),
