@@ -95,6 +95,45 @@ def corridor_speed(tagged: DataFrame, max_kmh: float = 80.0) -> DataFrame:
     )
 
 
+def observed_corridor_speed(segments: DataFrame, delays: DataFrame, max_kmh: int = 80) -> DataFrame:
+    """Observed beside scheduled speed of city corridors per time-of-day bucket.
+
+    A passage is a route segment with a reported arrival at both of its stops
+    on one service date; both times run from arrival to arrival.  Passages faster
+    than ``max_kmh`` are left out, and equal ones count once.
+    """
+    corridor = corridor_segments(segments).select(
+        "corridor_name", F.col("departure_time_bucket").alias("time_bucket"), "trip_id",
+        "from_stop_sequence", "from_stop_id", "to_stop_sequence", "to_stop_id",
+        nano_units(F.col("segment_distance_km")).alias("km9")).distinct()
+    arrivals = delays.where(F.col("start_date").isNotNull() & F.col("actual_arrival_time").isNotNull()
+                            & F.col("scheduled_arrival_seconds").isNotNull())
+
+    def at(end: str) -> DataFrame:
+        return arrivals.select(
+            "start_date", "trip_id", F.col("stop_sequence").alias(f"{end}_stop_sequence"), F.col("stop_id").alias(f"{end}_stop_id"),
+            F.unix_micros("actual_arrival_time").alias(f"{end}_actual"), F.col("scheduled_arrival_seconds").alias(f"{end}_due")).distinct()
+
+    passages = corridor.join(at("from"), ["trip_id", "from_stop_sequence", "from_stop_id"]).join(
+        at("to"), ["start_date", "trip_id", "to_stop_sequence", "to_stop_id"])
+    timed = passages.select("corridor_name", "time_bucket", "km9", (F.col("to_actual") - F.col("from_actual")).alias("micros"),
+                            (F.col("to_due") - F.col("from_due")).alias("seconds"))
+    # km / h = km9 / 10^9 * 3600 * 10^6 / micros, compared without a division.
+    slow_enough = F.col("km9") * F.lit(18) <= F.col("micros").cast("decimal(20,0)") * F.lit(5 * max_kmh)
+    sums = timed.where((F.col("micros") > 0) & (F.col("seconds") > 0) & slow_enough).groupBy("corridor_name", "time_bucket").agg(
+        F.count(F.lit(1)).alias("passages"), F.sum("km9").alias("km9"), F.sum("micros").alias("micros"), F.sum("seconds").alias("seconds"))
+    return sums.select(
+        "corridor_name", "time_bucket", "passages",
+        round_ratio(F.col("km9") * F.lit(18), F.col("micros") * F.lit(5)).alias("observed_speed_kmh"),
+        round_ratio(F.col("km9") * F.lit(3600), F.col("seconds") * F.lit(10**9)).alias("scheduled_speed_kmh"))
+
+
+def corridor_segments(segments: DataFrame) -> DataFrame:
+    """Route segments in a named city corridor whose departure has a time-of-day bucket."""
+    named = segments.withColumn("corridor_name", corridor_of(F.col("from_stop_name"), F.col("to_stop_name")))
+    return named.where((F.col("corridor_name") != NON_CORRIDOR) & F.col("departure_time_bucket").isNotNull())
+
+
 def trip_starts_by_hour(stop_events: DataFrame) -> DataFrame:
     """Trips starting per hour, by the departure hour of each trip's lowest-sequence stop.
 

@@ -5,7 +5,7 @@ same table are computed in one pass (one aggregate with many columns,
 unpivoted afterwards), not one job per check.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.operators.realtime import LIVE, REPLAY, as_of_instant
@@ -118,3 +118,42 @@ def header_checks(header_report: DataFrame) -> DataFrame:
             F.when(F.col("passed"), 0).otherwise(1).alias("violations"),
         )
     )
+
+
+def missing_references(df: DataFrame, table: str, column: str, known: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose non-null ``column`` is no value of that column in ``known``.
+
+    Rows are counted per value before the join, so a value that many rows share is one row there.
+    """
+    used = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    missing = used.join(known.select(column).distinct(), column, "left_anti")
+    violations = F.coalesce(F.sum("n"), F.lit(0))
+    return missing.agg(violations.alias("violations"), F.count(F.lit(1)).alias("missing_ids")).select(
+        F.lit(f"reference:{table}.{column}").alias("check"), "violations", "missing_ids", (F.col("violations") == 0).alias("passed"))
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def shape_distance_check(shape_points: DataFrame) -> DataFrame:
+    """Per shape, its stated length beside the great-circle length through its points.
+
+    Points without a coordinate or a whole sequence number are bridged.  The
+    computed length is null unless two points differ.
+    """
+    sequence = F.col("shape_pt_sequence").try_cast("bigint")
+    lat, lon = F.col("shape_pt_lat"), F.col("shape_pt_lon")
+    located = lat.isNotNull() & lon.isNotNull() & sequence.isNotNull()
+    points = shape_points.where(F.col("shape_id").isNotNull()).groupBy(
+        "shape_id", F.when(located, F.struct(sequence.alias("sequence"), lat.alias("lat"), lon.alias("lon"))).alias("point")
+    ).agg(F.max(F.when(located, F.col("shape_dist_traveled"))).alias("stated"))
+
+    before = F.lag("point").over(Window.partitionBy("shape_id").orderBy("point"))
+    steps = points.withColumn("before", before)
+    lat1, lat2 = F.radians("before.lat"), F.radians("point.lat")
+    turn = F.radians("point.lon") - F.radians("before.lon")
+    haversine = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin(turn / 2), 2)
+    # Rounding can lift opposite points just above 1.
+    km = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+    lengths = steps.groupBy("shape_id").agg(F.max("stated").alias("stated_km"), F.sum(km).alias("computed_km"))
+    return lengths.select("*", F.try_divide("computed_km", "stated_km").alias("computed_to_stated"))

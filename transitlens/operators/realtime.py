@@ -122,8 +122,8 @@ def rt_delay_fact(latest: DataFrame, stop_events: DataFrame, tz: str = NETWORK_T
     )
 
 
-def trip_delay_steps(delays: DataFrame) -> DataFrame:
-    """Delay per reported stop of a trip run and the delay added since the previous one."""
+def reported_stops(delays: DataFrame) -> DataFrame:
+    """One row per trip run and stop sequence that has a delay: its latest update."""
     have = delays.where(F.col("actual_arrival_time").isNotNull() & F.col("delay_minutes").isNotNull())
     keys = ["start_date", "trip_id", "stop_sequence"]
     best = have.groupBy(*keys).agg(
@@ -136,19 +136,18 @@ def trip_delay_steps(delays: DataFrame) -> DataFrame:
                 "stop_name",
                 "stop_id",
                 "actual_arrival_time",
+                "scheduled_arrival_seconds",
             )
         ).alias("w")
     )
-    kept = best.select(
-        *keys,
-        F.col("w.route_short_name").alias("route_short_name"),
-        F.col("w.stop_name").alias("stop_name"),
-        F.col("w.delay_minutes").alias("delay_minutes"),
-        F.col("w.trip_update_timestamp").alias("trip_update_timestamp"),
-    )
+    return best.select(*keys, "w.*")
+
+
+def trip_delay_steps(delays: DataFrame) -> DataFrame:
+    """Delay per reported stop of a trip run and the delay added since the previous one."""
     run = Window.partitionBy("start_date", "trip_id").orderBy("stop_sequence")
     added = F.coalesce(F.col("delay_minutes") - F.lag("delay_minutes").over(run), F.lit(0)).cast("bigint")
-    return kept.select(
+    return reported_stops(delays).select(
         "start_date",
         "trip_id",
         "route_short_name",
@@ -160,6 +159,18 @@ def trip_delay_steps(delays: DataFrame) -> DataFrame:
     )
 
 
+def delay_by_local_hour(delays: DataFrame) -> DataFrame:
+    """Per route and local hour in which a stop was due: trip runs seen and mean delay.
+
+    Runs are summed up first, so that counting them needs no second copy of the rows.
+    """
+    due_hour = F.pmod(F.floor(F.col("scheduled_arrival_seconds") / 3600), F.lit(24)).alias("scheduled_hour")
+    runs = reported_stops(delays).groupBy("route_short_name", due_hour, "start_date", "trip_id").agg(
+        F.sum("delay_minutes").alias("minutes"), F.count(F.lit(1)).alias("stops"))
+    return runs.groupBy("route_short_name", "scheduled_hour").agg(
+        F.count(F.lit(1)).alias("trips_seen"), round_ratio(F.sum("minutes"), F.sum("stops")).alias("avg_delay_mins"))
+
+
 def delay_propagation(steps: DataFrame) -> DataFrame:
     """Per route, sequence and stop: trip runs seen, mean delay, mean added delay."""
     g = steps.groupBy("route_short_name", "stop_sequence", "stop_name").agg(

@@ -121,3 +121,18 @@ def overwrite_table(store: TableStore, name: str, df: DataFrame, cluster_by=None
     stored = store.overwrite(name, df, partition_by=partition_by, cluster_by=cluster_by)
     return stored.agg(F.count(F.lit(1)).alias("row_count"))
 
+
+
+def compact_log(store: TableStore, name: str, date_col: str) -> DataFrame:
+    """Rewrite the stored log ``name`` without exact repeats, in few files per day.
+
+    Rows equal in every column are kept once.  The new version replaces the old
+    one at once for all days, so a run that stops halfway changes nothing.
+    Returns (day, rows_before, rows_after), days without repeats included.
+    """
+    before = store.read(name)
+    # Rebalancing splits a day only where it outgrows a file, whatever its share of the log.
+    after = store.overwrite(name, before.distinct().hint("rebalance", date_col), partition_by=[date_col])
+    counts = before.groupBy(date_col).agg(F.count(F.lit(1)).alias("rows_before"), F.lit(0).alias("rows_after")).unionByName(
+        after.groupBy(date_col).agg(F.lit(0).alias("rows_before"), F.count(F.lit(1)).alias("rows_after")))
+    return counts.groupBy(date_col).agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from transitlens.operators import quality
@@ -53,3 +55,17 @@ def realtime_report(rt: RealtimeModel, status: DataFrame, mode: str) -> DataFram
         .unionByName(quality.replay_has_rows(rt.log, mode, rt.replay_date))
         .unionByName(update_key_report(rt))
     )
+
+
+def reference_report(m: StaticModel) -> DataFrame:
+    """Timetable rows that point to nothing, which the model's joins drop or leave blank."""
+    trips, visits = m.stage_trips, m.stage_stop_times
+    references = [
+        (trips, "trips", "route_id", m.stage_routes),
+        (trips, "trips", "service_id", m.stage_calendar),
+        (trips, "trips", "shape_id", m.stage_shapes),
+        (visits, "stop_times", "trip_id", trips),
+        (visits, "stop_times", "stop_id", m.stage_stops),
+        (trips, "trips", "trip_id", visits),
+    ]
+    return reduce(DataFrame.unionByName, [quality.missing_references(*r) for r in references])

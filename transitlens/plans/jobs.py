@@ -17,7 +17,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.operators import insights, quality
+from transitlens.operators import feed_health, insights, marts, quality, realtime, service_days
 from transitlens.operators.realtime import LIVE, REPLAY
 from transitlens.plans import checks
 from transitlens.plans.model import RealtimeModel, StaticModel, realtime_model
@@ -174,6 +174,13 @@ def network_kpi(spark, tables_dir):
     return StaticModel(spark, tables_dir, model_store(spark, tables_dir), reuse=True).materialize("network_kpi")
 
 
+@job
+def stop_headway_gaps(spark, tables_dir, first_date: str = "2026-10-05", last_date: str = "2026-10-11"):
+    """Where service is thin: per date, stop and hour, the longest wait for the next departure."""
+    m = _static(spark, tables_dir)
+    return service_days.stop_headway_gaps(m.service_times, m.stage_trips, m.service_dim, first_date, last_date)
+
+
 # selections ------------------------------------------------------------------
 @job
 def stop_explorer(spark, tables_dir, route_type: int = 3, zone: str | None = None):
@@ -280,6 +287,32 @@ def route_punctuality(spark, tables_dir, mode: str = REPLAY, **window):
     return _rt(spark, tables_dir, mode=mode, **window).route_punctuality
 
 
+@job
+def delay_by_local_hour(spark, tables_dir, mode: str = REPLAY, **window):
+    """When delay peaks: per route and local hour in which stops were due."""
+    return realtime.delay_by_local_hour(_rt(spark, tables_dir, mode=mode, **window).rt_delay_fact)
+
+
+@job
+def observed_corridor_speed(spark, tables_dir, max_kmh: int = 80):
+    """How fast city corridors are really travelled, over the whole update log."""
+    m = _static(spark, tables_dir, reuse=True)
+    segments = marts.corridor_segments(m.route_segments).checkpoint()
+    # Only updates at corridor stops matter, and all updates of a stop stay together.
+    ends = [segments.select("trip_id", F.col(f"{end}_stop_sequence").alias("stop_sequence"), F.col(f"{end}_stop_id").alias("stop_id"))
+            for end in ("from", "to")]
+    log = realtime_model(m).rt_log_typed.join(ends[0].union(ends[1]).distinct(), ["trip_id", "stop_sequence", "stop_id"], "left_semi")
+    delays = realtime.rt_delay_fact(realtime.latest_stop_updates(log), m.stop_event_fact, m.tz)
+    return marts.observed_corridor_speed(segments, delays.checkpoint(), max_kmh)
+
+
+@job
+def service_delivery_report(spark, tables_dir, first_date: str = "2026-09-28", last_date: str = "2026-10-11"):
+    """Planned against delivered trips per service date and route."""
+    m = _static(spark, tables_dir)
+    return service_days.service_delivery_report(m.stage_trips, m.service_dim, realtime_model(m).rt_log_typed, first_date, last_date)
+
+
 @job
 def data_as_of(spark, tables_dir):
     return insights.data_as_of(_rt(spark, tables_dir).delay_propagation)
@@ -342,6 +375,21 @@ def feed_header_check(spark, tables_dir):
     return quality.feed_header_check(_static(spark, tables_dir).raw("feed_header_lines"))
 
 
+@job
+def timetable_reference_check(spark, tables_dir):
+    return checks.reference_report(_static(spark, tables_dir))
+
+
+@job
+def shape_distance_check(spark, tables_dir):
+    return quality.shape_distance_check(_static(spark, tables_dir).stage_shapes)
+
+
+@job
+def feed_outages(spark, tables_dir, minutes: int = 3, as_of: str = DEFAULT_POLL_AS_OF):
+    return feed_health.feed_outages(poll_status(spark, tables_dir), as_of, minutes)
+
+
 @job
 def timetable_quality(spark, tables_dir):
     return checks.timetable_report(_static(spark, tables_dir, reuse=True))

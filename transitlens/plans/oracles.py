@@ -65,7 +65,8 @@ QUERIES_WITH_SQL = [
     "rt_log_typed", "rt_log_window", "latest_stop_updates", "rt_delay_fact", "trip_delay_steps",
     "delay_propagation", "live_delay_propagation", "data_as_of", "route_delay_summary", "route_delay_profile",
     "top_delay_increases", "route_punctuality", "not_null_checks", "unique_checks", "unique_key_checks", "replay_rows_check",
-    "feed_header_check",
+    "feed_header_check", "timetable_reference_check", "stop_headway_gaps", "service_delivery_report", "delay_by_local_hour",
+    "shape_distance_check",
 ]
 
 
