@@ -6,6 +6,7 @@ import os
 import zipfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
@@ -187,18 +188,43 @@ def test_stream_ingest_equals_batch_after_restart(spark, scratch):
     as_of = "2026-10-12T00:00:00Z"
     cut = sorted(r.offset for r in msgs.select("offset").distinct().collect())[1]
     msgs.where(F.col("offset") <= cut).write.parquet(f"{scratch}/topic/w0")
-    log, rej, ck = f"{scratch}/log", f"{scratch}/rej", f"{scratch}/ck"
+    log, ck = f"{scratch}/log", f"{scratch}/ck"
     def run():
         stream = scan_message_stream(spark, "t", folder=f"{scratch}/topic/*", max_per_trigger=1)
-        ingest.run_to_end(ingest.ingest_trip_updates(stream, log, rej, ck, as_of, trigger={"availableNow": True}))
+        ingest.run_to_end([ingest.ingest_trip_updates(stream, log, ck, as_of, trigger={"availableNow": True})])
 
     run()
     msgs.where(F.col("offset") > cut).write.parquet(f"{scratch}/topic/w1")
     run()
     run()  # nothing new: no duplicates
-    streamed = spark.read.schema(UPDATE_LOG_SCHEMA).parquet(log).select(*UPDATE_LOG_SCHEMA.fieldNames())
-    batch, _ = flatten_messages(msgs, as_of, "Australia/Adelaide")
-    assert spark_rows(streamed) == spark_rows(batch)
+    batch, rejects = flatten_messages(msgs, as_of, "Australia/Adelaide")
+    assert spark_rows(ingest.update_log(spark.read, log)) == spark_rows(batch)
+    assert spark_rows(ingest.rejected(spark, log)) == spark_rows(rejects)
+
+
+def test_workers_restart_after_temporary_failures_only(spark, scratch):
+    msgs = spark.read.parquet(f"{data_dir('sf0.001')}/feed_status_messages.parquet")
+    msgs.repartition(3).write.parquet(f"{scratch}/topic/w0")
+    starts = {"flaky": 0, "broken": 0, "steady": 0}
+
+    def worker(name, error):
+        def start():
+            starts[name] += 1
+            stream = scan_message_stream(spark, "s", folder=f"{scratch}/topic/*", max_per_trigger=1)
+            if error and starts[name] < 3:
+                # A failure made up for this test.
+                stream = stream.withColumn("topic", F.when(F.spark_partition_id() >= 0, F.raise_error(F.lit(error))).otherwise(F.col("topic")))
+            return ingest.ingest_feed_status(stream, f"{scratch}/{name}", f"{scratch}/ck-{name}", trigger={"availableNow": True})
+        return start
+
+    with pytest.raises(StreamingQueryException, match="disk on fire"):
+        ingest.keep_running({"flaky": worker("flaky", "java.net.SocketTimeoutException: made up"), "broken": worker("broken", "disk on fire"),
+                             "steady": worker("steady", None)}, pause=0)
+    assert starts == {"flaky": 3, "broken": 1, "steady": 1}
+    want, rejects = parse_poll_status(msgs)
+    for name in ("flaky", "steady"):
+        assert spark_rows(ingest.status_log(spark, f"{scratch}/{name}")) == spark_rows(want)
+        assert ingest.rejected(spark, f"{scratch}/{name}").count() == rejects.count()
 
 
 def test_refresh_over_stream_equals_batch(spark, scratch):
@@ -239,3 +265,19 @@ def test_message_stream_sink_round_trip(spark, scratch):
     ingest.run_to_end([q])
     back = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/out/*").select("key", "value", "headers")
     assert spark_rows(back) == spark_rows(msgs.select("key", "value", "headers"))
+
+
+def test_long_members_are_unpacked_in_blocks(spark, scratch):
+    from transitlens.sources import feed_archive
+
+    lines = ["id"] + [f"{i},Ünïcode {'x' * (i % 90)}" for i in range(60_000)]
+    os.makedirs(scratch)
+    with zipfile.ZipFile(f"{scratch}/a.zip", "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("stops.txt", "\r\n".join(lines) + "\r\n")
+        zf.writestr("trips.txt", "")
+    unpacked = feed_archive.unpack_members(feed_archive.read_archives(spark, scratch)).cache()
+    assert unpacked.where("member = 'stops.txt'").count() > 2
+    got = feed_archive.member_lines(unpacked).where("member = 'stops.txt'").orderBy("line_no").collect()
+    assert [r.line for r in got] == lines and got[0].line_no == 0
+    assert [tuple(r)[1:] for r in feed_archive.header_lines(feed_archive.member_lines(unpacked)).orderBy("member").collect()] == [
+        ("stops.txt", "id"), ("trips.txt", "")]

@@ -122,8 +122,8 @@ def rt_delay_fact(latest: DataFrame, stop_events: DataFrame, tz: str = NETWORK_T
     )
 
 
-def reported_stops(delays: DataFrame) -> DataFrame:
-    """One row per trip run and stop sequence that has a delay: its latest update."""
+def reported_stops(delays: DataFrame, *also: str) -> DataFrame:
+    """One row per trip run and stop sequence that has a delay: its latest update, with columns ``also``."""
     have = delays.where(F.col("actual_arrival_time").isNotNull() & F.col("delay_minutes").isNotNull())
     keys = ["start_date", "trip_id", "stop_sequence"]
     best = have.groupBy(*keys).agg(
@@ -136,7 +136,7 @@ def reported_stops(delays: DataFrame) -> DataFrame:
                 "stop_name",
                 "stop_id",
                 "actual_arrival_time",
-                "scheduled_arrival_seconds",
+                *also,
             )
         ).alias("w")
     )
@@ -165,7 +165,7 @@ def delay_by_local_hour(delays: DataFrame) -> DataFrame:
     Runs are summed up first, so that counting them needs no second copy of the rows.
     """
     due_hour = F.pmod(F.floor(F.col("scheduled_arrival_seconds") / 3600), F.lit(24)).alias("scheduled_hour")
-    runs = reported_stops(delays).groupBy("route_short_name", due_hour, "start_date", "trip_id").agg(
+    runs = reported_stops(delays, "scheduled_arrival_seconds").groupBy("route_short_name", due_hour, "start_date", "trip_id").agg(
         F.sum("delay_minutes").alias("minutes"), F.count(F.lit(1)).alias("stops"))
     return runs.groupBy("route_short_name", "scheduled_hour").agg(
         F.count(F.lit(1)).alias("trips_seen"), round_ratio(F.sum("minutes"), F.sum("stops")).alias("avg_delay_mins"))

@@ -31,7 +31,7 @@ TIMETABLE_TABLES = [
 REALTIME_TABLES = ["latest_stop_updates", "rt_delay_fact", "delay_propagation"]
 
 
-def _counts(tables: dict[str, DataFrame], label: str = "table_name") -> DataFrame:
+def row_counts(tables: dict[str, DataFrame], label: str = "table_name") -> DataFrame:
     parts = [df.select(F.lit(name).alias(label), F.lit(1).alias("_one")) for name, df in tables.items()]
     stacked = reduce(lambda a, b: a.unionByName(b), parts)
     counted = stacked.groupBy(label).agg(F.count("_one").alias("row_count"))
@@ -52,7 +52,7 @@ def timetable_build(model: StaticModel) -> tuple[DataFrame, DataFrame]:
     """Build and store the static model; returns (table row counts, check report)."""
     stored = build_timetable(model)
     report = model.store.overwrite("timetable_checks", timetable_checks(model))
-    return _counts(stored), report
+    return row_counts(stored), report
 
 
 def full_model_build(model: StaticModel, rt: RealtimeModel, status: DataFrame, mode: str) -> DataFrame:
@@ -63,7 +63,7 @@ def full_model_build(model: StaticModel, rt: RealtimeModel, status: DataFrame, m
         "model_checks", timetable_checks(model).unionByName(checks.realtime_report(rt, status, mode))
     )
     check_rows = report.select(F.concat(F.lit("check:"), F.col("check")).alias("table_name"), F.col("violations").alias("row_count"))
-    return _counts(stored).unionByName(check_rows)
+    return row_counts(stored).unionByName(check_rows)
 
 
 def ingest_static_feed(spark: SparkSession, archives_path: str, store: TableStore, pattern: str = "*.zip") -> DataFrame:
@@ -86,17 +86,16 @@ def ingest_static_feed(spark: SparkSession, archives_path: str, store: TableStor
     todo = archives.join(newest.select(F.col("archive_path").alias("path")), "path")
     if todo.isEmpty():
         return spark.createDataFrame([], "member string, rows_loaded bigint")
-    lines = feed_archive.member_lines(feed_archive.unpack_members(todo)).persist()
+    # Stored once, so that later steps read the members in parallel and never unpack again.
+    lines = feed_archive.member_lines(store.overwrite("unpacked_feed", feed_archive.unpack_members(todo)))
     report = quality.feed_header_check(feed_archive.header_lines(lines), archives=todo.select(F.col("path").alias("archive_path")))
     failed = report.where(~F.col("passed")).collect()
     if failed:
-        lines.unpersist()
         raise ValueError("feed header check failed: " + "; ".join(f"{r.archive_path}/{r.member} present={r.present}" for r in failed))
     loaded = {member: store.overwrite(table, feed_csv.parse_member_lines(lines, member)) for member, table in MEMBER_TABLES.items()}
-    lines.unpersist()
     entry = feed_archive.manifest_rows(changed)
     store.overwrite("feed_manifest", manifest.unionByName(entry) if manifest is not None else entry)
-    return _counts(loaded, "member").withColumnRenamed("row_count", "rows_loaded")
+    return row_counts(loaded, "member").withColumnRenamed("row_count", "rows_loaded")
 
 
 def load_boundaries(spark: SparkSession, path: str, member: str, store: TableStore, pattern: str = "*.zip") -> DataFrame:

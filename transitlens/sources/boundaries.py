@@ -17,9 +17,15 @@ FEATURES_JSON = (
 
 
 def scan_boundaries(spark: SparkSession, path: str, member: str, pattern: str = "*.zip") -> DataFrame:
-    """One row per feature: abbname, lga, geometry_type and the geometry (Polygon lifted)."""
-    unpacked = unpack_members(read_archives(spark, path, pattern), [member])
-    doc = unpacked.select(F.from_json(F.decode("content", "UTF-8"), FEATURES_JSON).alias("doc"))
+    """One row per feature: abbname, lga, geometry_type and the geometry (Polygon lifted).
+
+    A file is one JSON document, so it is read whole in one task.
+    """
+    blocks = unpack_members(read_archives(spark, path, pattern), [member]).groupBy("archive_path").agg(
+        F.array_sort(F.collect_list(F.struct("block", "content"))).alias("blocks"))
+    # Blocks end with a line, never within a character.
+    text = F.array_join(F.transform("blocks", lambda b: F.decode(b["content"], "UTF-8")), "")
+    doc = blocks.select(F.from_json(text, FEATURES_JSON).alias("doc"))
     feats = doc.select(F.explode("doc.features").alias("f"))
     return feats.select(
         F.col("f.properties.abbname").alias("abbname"),

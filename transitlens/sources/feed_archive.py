@@ -1,8 +1,8 @@
 """Landed feed archives (ZIP): unpack members and detect unchanged archives.
 
-An archive cannot be split, so each archive is one task; parallelism comes
-from many archives and, after unpacking, from the members' lines.  A
-member's text is held as one value (Spark's limit is 2 GB per value).
+An archive cannot be split, so each archive is one task.  That task hands on
+timetable members in blocks of whole lines, which later tasks parse in parallel;
+no member is ever held as one value.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import io
 import zipfile
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,32 +18,42 @@ from pyspark.sql import functions as F
 
 from transitlens.sources.schemas import MEMBER_COLUMNS
 
-UNPACKED_SCHEMA = "archive_path string, member string, content binary"
+BLOCK_BYTES = 1 << 20
+BLOCK_SCHEMA = "archive_path string, member string, block bigint, content binary"
+
+
+def _blocks(archive: zipfile.ZipFile, name: str) -> Iterator[bytes]:
+    """A member in blocks of about ``BLOCK_BYTES`` that end with a line; an empty member is one empty block."""
+    with archive.open(name) as text:
+        block = text.read(BLOCK_BYTES)
+        yield block + text.readline()
+        while block := text.read(BLOCK_BYTES):
+            yield block + text.readline()
+
+
+def _is_readable(archive: zipfile.ZipFile, name: str) -> bool:
+    """Read a member to its end, where its checksum is compared."""
+    try:
+        for _ in _blocks(archive, name):
+            pass
+    except (zipfile.BadZipFile, zlib.error, EOFError):
+        return False
+    return True
 
 
 def _unzip_batches(batches, wanted):
     for batch in batches:
-        paths, members, contents = [], [], []
-        for path, blob in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        for path, blob in zip(batch.column("path").to_pylist(), batch.column("content")):
             try:
-                zf = zipfile.ZipFile(io.BytesIO(blob))
+                archive = zipfile.ZipFile(io.BytesIO(blob.as_buffer()))
             except zipfile.BadZipFile:
                 continue
-            with zf:
-                names = {n.rsplit("/", 1)[-1]: n for n in zf.namelist() if not n.endswith("/")}
+            with archive:
+                names = {n.rsplit("/", 1)[-1]: n for n in archive.namelist() if not n.endswith("/")}
                 for member in wanted:
-                    if member in names:
-                        try:
-                            content = zf.read(names[member])
-                        except (zipfile.BadZipFile, zlib.error, EOFError):
-                            continue
-                        paths.append(path)
-                        members.append(member)
-                        contents.append(content)
-        yield pa.RecordBatch.from_pydict(
-            {"archive_path": pa.array(paths, pa.string()), "member": pa.array(members, pa.string()),
-             "content": pa.array(contents, pa.binary())}
-        )
+                    if member in names and _is_readable(archive, names[member]):
+                        for i, content in enumerate(_blocks(archive, names[member])):
+                            yield pa.RecordBatch.from_pydict({"archive_path": [path], "member": [member], "block": [i], "content": [content]})
 
 
 def read_archives(spark: SparkSession, path: str, pattern: str = "*.zip") -> DataFrame:
@@ -52,23 +63,25 @@ def read_archives(spark: SparkSession, path: str, pattern: str = "*.zip") -> Dat
 
 
 def unpack_members(archives: DataFrame, members=None) -> DataFrame:
-    """(archive_path, member, content) for each wanted member present; others are ignored.
+    """(archive_path, member, block, content) for each wanted member present; others are ignored.
 
     Members that cannot be read are absent, and an unreadable archive has none:
     check the result against the members expected before replacing anything.
     """
     wanted = list(MEMBER_COLUMNS) if members is None else list(members)
-    return archives.select("path", "content").mapInArrow(lambda it: _unzip_batches(it, wanted), UNPACKED_SCHEMA)
+    return archives.select("path", "content").mapInArrow(lambda it: _unzip_batches(it, wanted), BLOCK_SCHEMA)
 
 
 def member_lines(unpacked: DataFrame) -> DataFrame:
-    """Split member text into numbered lines (0 is the header); a final empty line is dropped.
+    """Split members into lines numbered upwards (0 is the header); empty lines are dropped.
 
     Records must not contain line breaks inside quoted fields.
     """
     text = F.decode(F.col("content"), "UTF-8")
-    lines = unpacked.select("archive_path", "member", F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line"))
-    return lines.where(~((F.col("line") == "") & (F.col("line_no") > 0)))
+    lines = unpacked.select("archive_path", "member", "block", F.posexplode(F.split(text, r"\r?\n")).alias("place", "line"))
+    # Each line takes a byte at least, so numbers of different blocks never meet.
+    numbered = lines.withColumn("line_no", F.when(F.col("block") == 0, F.col("place")).otherwise(F.col("block") * (1 << 32) + F.col("place")))
+    return numbered.where((F.col("line") != "") | (F.col("line_no") == 0)).select("archive_path", "member", "line_no", "line")
 
 
 def header_lines(lines: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Flatten decoded trip updates into the update log's rows (one per stop update)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.sources.schemas import UPDATE_LOG_SCHEMA
 
+ACCEPTED, REJECTED = "accepted", "rejected"
+
 
 def _blank_to_null(c):
     return F.when(F.col(c) != "", F.col(c))
@@ -25,57 +27,45 @@ def dashed_date(c):
 _META = ["ingested_date", "ingested_at", "feed_timestamp", "source_gcs_uri", "fetched_date", "fetched_at"]
 
 
-def _log_rows(tu: DataFrame) -> DataFrame:
-    exploded = tu.where(F.col("has_trip_update")).select(*_META, *[c for c in tu.columns if c not in _META], F.explode("stop_time_updates").alias("u"))
-    out = exploded.select(
-        "ingested_date",
-        "ingested_at",
-        "feed_timestamp",
-        "source_gcs_uri",
-        "entity_id",
-        _blank_to_null("trip_id").alias("trip_id"),
-        _blank_to_null("route_id").alias("route_id"),
-        F.col("direction_id").cast("bigint").alias("direction_id"),
-        dashed_date("start_date").alias("start_date"),
-        "schedule_relationship",
-        _blank_to_null("vehicle_id").alias("vehicle_id"),
-        _blank_to_null("vehicle_label").alias("vehicle_label"),
-        _instant("trip_update_timestamp").alias("trip_update_timestamp"),
-        F.col("u.stop_sequence").cast("bigint").alias("stop_sequence"),
-        F.when(F.col("u.stop_id") != "", F.col("u.stop_id")).alias("stop_id"),
-        F.when(F.col("u.arrival_time") != 0, F.timestamp_seconds(F.col("u.arrival_time"))).alias("arrival_time"),
-        "fetched_date",
-        "fetched_at",
-    )
-    return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in UPDATE_LOG_SCHEMA.fields])
-
-
-def flatten_stop_updates(entities: DataFrame, metadata: DataFrame) -> DataFrame:
-    """One 18-column log row per stop update; entities without updates give none.
-
-    ``explode`` (not ``explode_outer``) drops entities with no stop updates.
-    Entities and metadata are joined on the message identity (topic,
-    partition, offset).
+def _log_columns() -> list[Column]:
+    """The update log's columns from a decoded entity and one of its stop updates ``u``."""
+    derived = {
+        "trip_id": _blank_to_null("trip_id"),
+        "route_id": _blank_to_null("route_id"),
+        "start_date": dashed_date("start_date"),
+        "vehicle_id": _blank_to_null("vehicle_id"),
+        "vehicle_label": _blank_to_null("vehicle_label"),
+        "trip_update_timestamp": _instant("trip_update_timestamp"),
+        "stop_sequence": F.col("u.stop_sequence"),
+        "stop_id": _blank_to_null("u.stop_id"),
+        "arrival_time": _instant("u.arrival_time"),
+    }
+    return [derived.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in UPDATE_LOG_SCHEMA.fields]
+
+
+def message_outcomes(messages: DataFrame, as_of: str, tz: str) -> DataFrame:
+    """Decode each message once: one row per stop update, or one with the reason for rejecting it.
+
+    ``outcome`` tells them apart.  Metadata is computed from the headers first
+    and carried through the decoder on the same rows, so this also works on a
+    stream (no join).  Entities without stop updates give no row.
     """
-    j = entities.join(metadata.select("topic", "partition", "offset", *_META), ["topic", "partition", "offset"])
-    return _log_rows(j)
+    from transitlens.streaming.gtfs_rt import decode_messages
 
+    with_meta = messages.select("*", *[c.alias(n) for c, n in zip(_metadata_columns(as_of, tz), _META)])
+    decoded = decode_messages(with_meta, keep=_META)
+    no_update = F.array(F.lit(None).cast(decoded.schema["stop_time_updates"].dataType.elementType))
+    updates = F.when(~F.col("ok"), no_update).when(F.col("has_trip_update"), F.col("stop_time_updates"))
+    return decoded.withColumn("u", F.explode(updates)).select(
+        *_log_columns(), "topic", "partition", "offset", F.col("error").alias("reason"),
+        F.when(F.col("ok"), ACCEPTED).otherwise(REJECTED).alias("outcome"))
 
-def flatten_messages(messages: DataFrame, as_of: str, tz: str) -> tuple[DataFrame, DataFrame]:
-    """Decode, enrich and flatten messages in one pass: (log rows, rejects).
 
-    Metadata is computed from the headers first and carried through the
-    decoder on the same rows, so this also works on a stream (no join).
-    """
-    from transitlens.streaming.gtfs_rt import decode_messages
-    with_meta = messages.select(
-        "*",
-        *[c.alias(n) for c, n in zip(_metadata_columns(as_of, tz), _META)],
-    )
-    decoded = decode_messages(with_meta, keep=_META)
-    rejects = decoded.where(~F.col("ok")).select("topic", "partition", "offset", F.col("error").alias("reason"))
-    entities = decoded.where(F.col("ok")).drop("ok", "error")
-    return _log_rows(entities), rejects
+def flatten_messages(messages: DataFrame, as_of: str, tz: str) -> tuple[DataFrame, DataFrame]:
+    """(update-log rows, rejects) of a message table."""
+    outcomes = message_outcomes(messages, as_of, tz)
+    return (outcomes.where(F.col("outcome") == ACCEPTED).select(*UPDATE_LOG_SCHEMA.names),
+            outcomes.where(F.col("outcome") == REJECTED).select("topic", "partition", "offset", "reason"))
 
 
 def _metadata_columns(as_of: str, tz: str):

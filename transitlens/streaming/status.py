@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.functions.timeconv import NETWORK_TZ
+from transitlens.sources.schemas import POLL_STATUS_SCHEMA
+from transitlens.streaming.flatten import ACCEPTED, REJECTED
 
 STATUS_JSON = (
     "feed_name string, polled_at string, feed_timestamp double, entity_count bigint, "
@@ -14,9 +16,12 @@ REQUIRED_KEYS = ["feed_name", "polled_at", "entity_count", "http_success"]
 OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 
 
-def parse_poll_status(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted poll rows, rejects).  Rejected: not a JSON object, a required
-    key missing or null, or a poll time without a UTC offset."""
+def poll_outcomes(messages: DataFrame) -> DataFrame:
+    """One row per message: its poll, or its text and the reason for rejecting it.
+
+    Rejected: not a JSON object, a required key missing or null, or a poll time
+    without a UTC offset.
+    """
     raw = F.col("value").cast("string")
     text = F.when(F.is_valid_utf8(raw), raw)
     keys = F.json_object_keys(text)
@@ -35,8 +40,7 @@ def parse_poll_status(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(~F.col("j.polled_at").rlike(OFFSET_PATTERN), "poll time without UTC offset")
         .when(polled_at.isNull(), "unreadable poll time")
     )
-    checked = p.withColumn("_reason", reason)
-    accepted = checked.where(F.col("_reason").isNull()).select(
+    poll = F.struct(
         F.to_date(F.substring("j.polled_at", 1, 10)).alias("polled_date"),
         polled_at.alias("polled_at"),
         F.col("j.feed_name").alias("feed_name"),
@@ -45,10 +49,18 @@ def parse_poll_status(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("j.http_success").alias("http_success"),
         F.col("j.error_message").alias("error_message"),
     )
-    rejects = checked.where(F.col("_reason").isNotNull()).select(
-        "topic", "partition", "offset", F.col("_text").alias("value_text"), F.col("_reason").alias("reason")
-    )
-    return accepted, rejects
+    good = F.col("reason").isNull()
+    return p.withColumn("reason", reason).select(
+        F.when(good, poll).alias("poll"), "topic", "partition", "offset", F.when(~good, F.col("_text")).alias("value_text"), "reason",
+        F.when(good, ACCEPTED).otherwise(REJECTED).alias("outcome"),
+    ).select("poll.*", "topic", "partition", "offset", "value_text", "reason", "outcome")
+
+
+def parse_poll_status(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted poll rows, rejects) of a message table."""
+    outcomes = poll_outcomes(messages)
+    return (outcomes.where(F.col("outcome") == ACCEPTED).select(*POLL_STATUS_SCHEMA.names),
+            outcomes.where(F.col("outcome") == REJECTED).select("topic", "partition", "offset", "value_text", "reason"))
 
 
 def _offset_minutes(instant, tz: str):
