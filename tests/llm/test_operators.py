@@ -152,7 +152,8 @@ def test_packing_is_an_exact_partition_of_the_token_ids(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
 
-    rows = [*ODD, (20, "Ünï <|endoftext|> it's\x1c a b é ́x 123"), (21, "long word " * 9000)]
+    rows = [*ODD, (20, "Ünï <|endoftext|> it's\x1c a b é ́x 123"), (21, "long word " * 9000),
+            (22, "İstanbul İ, ΣΑΣ σας. don't. x'y' “c”, é. 한. a_b_ x<y ŉ, ª º ... ','")]
     got = packing.pack(docs_of(spark, rows), path).collect()
     tokenizer, expected = Tokenizer.from_file(path), defaultdict(list)
     for i, t in rows:

@@ -8,6 +8,7 @@ leave little padding, documents are cut so that pieces nearly fill their class.
 
 from __future__ import annotations
 
+import string
 import zlib
 from functools import cache
 
@@ -21,7 +22,9 @@ from transitlens.llm.running_totals import running_totals
 from transitlens.llm.work_tables import WorkFolder
 
 #: Bytes of words and ids that a worker remembers.
-REMEMBERED = 128 << 20
+REMEMBERED = 192 << 20
+#: ASCII punctuation but the apostrophe, which may begin a token with letters.
+STOPS = string.punctuation.replace("'", "").encode()
 PIECES = "array<struct<start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint>>"
 
 
@@ -29,7 +32,8 @@ class WordIds:
     """Token ids as little-endian 32-bit bytes, for a lower-casing tokenizer that drops white space.
 
     Such a tokenizer treats words apart, so a word that is remembered isn't
-    encoded again.  Unknown words are encoded in one text, between special tokens.
+    encoded again.  Unknown words are encoded in one text.  Words of letters end
+    with a token that marks a word's end; others stand between special tokens.
     """
 
     def __init__(self, definition: str):
@@ -38,32 +42,56 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(definition)
         self.border, token = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
         self.between = f" {token.content} "
+        suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closes[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
+        #: Words since the memory was last half full, and those before: what is not met again in between is forgotten.
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
         self.size = 0
 
-    def _learn(self, words: list[bytes]) -> None:
-        text = self.between.join([w.decode("utf-8", "replace") for w in words])
-        ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        ends = [*np.flatnonzero(ids == self.border).tolist(), len(ids)]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+    def _remember(self, words: list[str], ids: np.ndarray, ends: list[int], gap: int) -> None:
+        """``words[i]`` has the ids up to ``ends[i]``, and ``gap`` ids lie between two words."""
         raw, start = ids.tobytes(), 0
         for word, end in zip(words, ends, strict=True):
-            self.known[word] = raw[4 * start : 4 * end]
-            start = end + 1
-        self.size += len(raw) + sum(map(len, words)) + 170 * len(words)
+            key = word.encode()
+            self.known[key] = raw[4 * start : 4 * end]
+            self.size += len(key) + 4 * (end - start) + 170
+            start = end + gap
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if w.isalpha()]
+        ids = self._ids(" ".join(plain))
+        ends = (np.flatnonzero(self.closes[ids]) + 1).tolist()
+        if len(ends) == len(plain):
+            self._remember(plain, ids, ends, 0)
+            words = [w for w in words if not w.isalpha()]
+        # Where a letter's lower case has more than letters, a word may end several times.
+        if words:
+            ids = self._ids(self.between.join(words))
+            self._remember(words, ids, [*np.flatnonzero(ids == self.border).tolist(), len(ids)], 1)
 
     def encode(self, text: bytes) -> bytes:
         if b"<|" in text:  # may name a special token, which case and borders would change
-            return np.array(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+            return self._ids(text.decode()).tobytes()
         words = text.lower().split()
-        if self.size > REMEMBERED:
-            self.known, self.size = {}, 0
+        if self.size > REMEMBERED // 2:
+            self.earlier, self.known, self.size = self.known, {}, 0
         known = self.known
-        if new := {w for w in words if w not in known}:
+        if new := set(words).difference(known):
+            again = {w: self.earlier[w] for w in new if w in self.earlier}
+            known.update(again)
+            self.size += 250 * len(again)
+            new.difference_update(again)
             # Stops after a letter are tokens of their own.
-            parts = {w: (base, w[len(base) :]) for w in new if (base := w.rstrip(b".,")) != w and base[-1:].isalpha()}
+            parts = {w: (base, w[len(base) :]) for w in new if (base := w.rstrip(STOPS)) != w and base.decode().lower()[-1:].isalpha()}
             alone = (new - parts.keys()) | {p for pair in parts.values() for p in pair if p not in known}
             if alone:
-                self._learn(list(alone))
+                self._learn([w.decode() for w in alone])
             known.update({w: known[base] + known[stops] for w, (base, stops) in parts.items()})
             self.size += 250 * len(parts)
         return b"".join(map(known.__getitem__, words))
