@@ -277,15 +277,30 @@ def test_published_polls_parse_back(spark):
     from transitlens.streaming.status import parse_poll_status, poll_status_messages
 
     # Made-up polls: a fraction of a second, other offsets, and a value that is not UTF-8.
-    body = '{"feed_name": "f", "polled_at": "%s", "feed_timestamp": 5, "entity_count": 1, "http_success": true}'
+    body = '{"feed_name": "f", "polled_at": "%s", "feed_timestamp": %s, "entity_count": 1, "http_success": true}'
     times = ["2026-10-06T09:00:00.25+10:30", "2026-10-06T14:00:00Z", "2026-10-06T23:30:00-05:00", "2026-10-06T01:00:00+13:00"]
-    rows = [("t", 0, i, (body % t).encode()) for i, t in enumerate(times)] + [("t", 0, 9, b"\xff{}")]
+    feed_times = ["5", "1790000000.123457", "-5.25", "null"]
+    rows = [("t", 0, i, (body % t).encode()) for i, t in enumerate(zip(times, feed_times))] + [("t", 0, 9, b"\xff{}")]
     accepted, rejects = parse_poll_status(spark.createDataFrame(rows, "topic string, partition int, offset long, value binary"))
     sent = poll_status_messages(accepted).selectExpr("'t' topic", "0 partition", "0L offset", "value")
     assert sorted(map(tuple, parse_poll_status(sent)[0].collect())) == sorted(map(tuple, accepted.collect()))
+    micros = accepted.selectExpr("unix_micros(feed_timestamp) AS t").collect()
+    assert [r.t for r in micros] == [5_000_000, 1790000000123457, -5_250_000, None]
     assert accepted.count() == 4 and [(r.offset, r.reason) for r in rejects.collect()] == [(9, "not a JSON object")]
 
 
+def test_failed_polls_are_outcomes_beside_snapshots(spark):
+    from transitlens.streaming.snapshots import snapshot_poll_outcomes
+
+    # Made-up polls: one landed a broken snapshot, one landed none.
+    landed = spark.sql("SELECT 'a' AS path, X'FF' AS content, TIMESTAMP '2026-10-06 20:00:00' AS fetched_at")
+    lost = spark.sql("""SELECT DATE '2026-10-07' AS polled_date, TIMESTAMP '2026-10-06 20:01:00' AS polled_at, 'trip_updates' AS feed_name,
+        CAST(NULL AS TIMESTAMP) AS feed_timestamp, 0L AS entity_count, false AS http_success, 'timed out' AS error_message""")
+    got = sorted((str(r.polled_date), r.polled_at.minute, r.http_success, r.error_message)
+                 for r in snapshot_poll_outcomes(landed, lost).collect())
+    assert got == [("2026-10-07", 0, False, "undecodable feed snapshot"), ("2026-10-07", 1, False, "timed out")]
+
+
 def test_a_time_beyond_timestamps_rejects_its_message():
     from transitlens.streaming.gtfs_rt import decode_entity, encode_entity
 

@@ -71,8 +71,11 @@ def split_feed_snapshots(snapshots: DataFrame, tz: str = NETWORK_TZ) -> tuple[Da
     return messages, failed
 
 
-def snapshot_poll_outcomes(snapshots: DataFrame, feed_name: str = "trip_updates") -> DataFrame:
-    """One poll row per snapshot: success with its entity count, or a failure for an undecodable one."""
+def snapshot_poll_outcomes(snapshots: DataFrame, failures: DataFrame | None = None, feed_name: str = "trip_updates") -> DataFrame:
+    """One poll row per snapshot: success with its entity count, or a failure for an undecodable one.
+
+    ``failures`` are polls that landed no snapshot, such as network errors: rows of the same columns, kept as they are.
+    """
     split = snapshots.select("path", "content").mapInArrow(_split_batches, SPLIT_SCHEMA)
     per = split.groupBy("snapshot_path").agg(
         F.count("entity_index").alias("entity_count"),
@@ -80,7 +83,7 @@ def snapshot_poll_outcomes(snapshots: DataFrame, feed_name: str = "trip_updates"
         F.max("header_timestamp").alias("header_timestamp"),
     )
     j = per.join(snapshots.select(F.col("path").alias("snapshot_path"), "fetched_at"), "snapshot_path")
-    return j.select(
+    polls = j.select(
         F.to_date(F.substring(iso_local(F.col("fetched_at")), 1, 10)).alias("polled_date"),
         F.col("fetched_at").alias("polled_at"),
         F.lit(feed_name).alias("feed_name"),
@@ -89,3 +92,4 @@ def snapshot_poll_outcomes(snapshots: DataFrame, feed_name: str = "trip_updates"
         F.col("ok").alias("http_success"),
         F.when(~F.col("ok"), F.lit("undecodable feed snapshot")).alias("error_message"),
     )
+    return polls if failures is None else polls.unionByName(failures)

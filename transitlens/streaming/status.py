@@ -44,7 +44,9 @@ def poll_outcomes(messages: DataFrame) -> DataFrame:
         F.to_date(F.substring("j.polled_at", 1, 10)).alias("polled_date"),
         polled_at.alias("polled_at"),
         F.col("j.feed_name").alias("feed_name"),
-        F.when(F.col("j.feed_timestamp") != 0, F.timestamp_seconds(F.col("j.feed_timestamp"))).alias("feed_timestamp"),
+        # Half a microsecond makes up for what a double lacks of the time written.
+        F.when(F.col("j.feed_timestamp") != 0, F.timestamp_seconds(F.col("j.feed_timestamp") + F.signum("j.feed_timestamp") * 5e-7))
+        .alias("feed_timestamp"),
         F.col("j.entity_count").alias("entity_count"),
         F.col("j.http_success").alias("http_success"),
         F.col("j.error_message").alias("error_message"),
@@ -92,15 +94,18 @@ def iso_on_date(instant, date, tz: str = NETWORK_TZ):
 
 def poll_status_messages(polls: DataFrame, tz: str = NETWORK_TZ) -> DataFrame:
     """One keyed JSON message per poll; null fields are written as JSON null, never omitted."""
-    body = F.struct(
-        F.col("feed_name"),
-        iso_on_date(F.col("polled_at"), F.col("polled_date"), tz).alias("polled_at"),
-        F.unix_seconds(F.col("feed_timestamp")).alias("feed_timestamp"),
-        F.col("entity_count"),
-        F.col("http_success"),
-        F.col("error_message"),
-    )
-    return polls.select(
-        F.encode(F.col("feed_name"), "UTF-8").alias("key"),
-        F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8").alias("value"),
-    )
+    micros = F.unix_micros("feed_timestamp")
+
+    def body(feed_seconds):
+        return F.to_json(F.struct(
+            F.col("feed_name"),
+            iso_on_date(F.col("polled_at"), F.col("polled_date"), tz).alias("polled_at"),
+            feed_seconds.alias("feed_timestamp"),
+            F.col("entity_count"),
+            F.col("http_success"),
+            F.col("error_message"),
+        ), {"ignoreNullFields": "false"})
+
+    exact = (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(20,6)")
+    text = F.when(micros % 1_000_000 != 0, body(exact)).otherwise(body(F.unix_seconds("feed_timestamp")))
+    return polls.select(F.encode(F.col("feed_name"), "UTF-8").alias("key"), F.encode(text, "UTF-8").alias("value"))
