@@ -245,6 +245,25 @@ def test_shards_are_even_and_numbered_without_gaps(spark):
     assert sum(sizes) == sum(2 * len(t or "") + 8 for _, t in rows) and max(sizes) - min(sizes) < 4 * 108
 
 
+def test_each_shard_is_a_file_of_whole_rows_and_even_ones_stay(spark, scratch):
+    rows = [(i, "é" * (i % 50)) for i in range(900)] + [(None, None), (3, "é" * 3), (3, "é" * 3)]
+    docs = docs_of(spark, rows)
+    docs.write.parquet(scratch)
+    first = resharding.reshard(spark.read.parquet(scratch), 5)
+    assert sorted(map(str, first.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+    files = {r.shard: r.file for r in first.select("shard", F.input_file_name().alias("file")).distinct().collect()}
+    assert len(files) == len(first.inputFiles()) == 5
+    for shard, file in files.items():
+        in_file = [(r.doc_id, r.text) for r in spark.read.parquet(file).collect()]
+        assert in_file == [(r.doc_id, r.text) for r in first.where(F.col("shard") == shard).orderBy("slot").collect()]
+    # Sixteen equal rows in four equal files have nowhere to go.
+    even = f"{scratch}-even"
+    spark.range(16, numPartitions=4).select(F.col("id").alias("doc_id"), F.lit("same").alias("text")).write.parquet(even)
+    again = resharding.reshard(spark.read.parquet(even), 4)
+    assert {r.file for r in again.select(F.input_file_name().alias("file")).collect()} == set(spark.read.parquet(even).inputFiles())
+    assert sorted((r.shard, r.slot) for r in again.collect()) == [(s, i) for s in range(4) for i in range(4)]
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": ["the", "with", "thing", "ought"], "de": ["über", "schön", "nicht", "zeit"], "es": ["años", "que", "ción", "llamar"]}
     draw = random.Random(6)
