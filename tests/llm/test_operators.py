@@ -169,18 +169,15 @@ def test_packing_is_an_exact_partition_of_the_token_ids(spark):
     assert max(ends.values()) <= 4096 and len(ends) * 4096 < 1.1 * sum(ends.values()) + 4096
 
 
-def repeated_lines(texts, min_words):
-    """Lines in runs of ``min_words`` or more that stand at an earlier place too, by comparing all pairs of places."""
-    lines = [(d, i, line) for d, t in enumerate(texts) for i, line in enumerate((t or "").split("\n"))]
-    found = set()
-    for a, b in combinations(range(len(lines)), 2):
-        words = n = 0
-        while b + n < len(lines) and lines[a + n][2] == lines[b + n][2] and all(
-                lines[x + n][0] == lines[x][0] for x in (a, b)):
-            words += len(lines[a + n][2].split())
-            n += 1
-            if words >= min_words:
-                found |= {lines[b + k][:2] for k in range(n)}
+def repeated_words(texts, min_words):
+    """Words in runs of ``min_words`` or more that stand at an earlier place too, by comparing all windows; first copies stay whole."""
+    first, found = {}, set()
+    for d, t in enumerate(texts):
+        words = (t or "").split()
+        for i in range(len(words) - min_words + 1):
+            doc, at = first.setdefault(tuple(words[i : i + min_words]), (d, i))
+            if (doc, at) != (d, i):
+                found |= {(d, k) for k in range(max(i, at + min_words) if doc == d else i, i + min_words)}
     return found
 
 
@@ -188,12 +185,24 @@ def test_line_dedup_matches_comparing_all_places(spark):
     draw = random.Random(5)
     line = [" ".join(f"{k}{j}" for j in range(k % 4 + 1)) for k in range(8)]
     texts = ["\n".join(draw.choices(line, k=draw.randrange(1, 25))) for _ in range(40)] + [None, "", "\n\n", "x " * 3000]
-    got = line_dedup.without_repeated_lines(docs_of(spark, list(enumerate(texts))), min_words=8)
-    removed = repeated_lines(texts, 8)
-    for r in got.collect():
-        t = texts[r.doc_id]
-        kept = t and "\n".join(x for i, x in enumerate(t.split("\n")) if (r.doc_id, i) not in removed)
-        assert r.text == kept
+    # Passages that begin and end within lines, and words that repeat at once.
+    texts += [" ".join(draw.choices("ab", k=draw.randrange(40))) for _ in range(20)]
+    got = line_dedup.without_repeated_lines(docs_of(spark, list(enumerate(texts))), min_words=8).collect()
+    removed = repeated_words(texts, 8)
+    assert len(got) == len(texts)
+    for r in got:
+        t, gone = texts[r.doc_id], {k for d, k in removed if d == r.doc_id}
+        assert (r.text or "").split() == [w for k, w in enumerate((t or "").split()) if k not in gone]
+        assert r.removed_words == len(gone) and (gone or r.text == t)
+
+
+def test_a_passage_copied_into_other_text_is_cut_there(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, f"One {passage} ends.\n"), (2, f"Title\n\nTwo {passage.replace('w30 ', 'w30' + chr(10))} goes on.\nLast"),
+            (3, f"{passage}\nThree")]
+    got = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs_of(spark, rows)).collect()}
+    assert [got[i].text for i in (1, 2, 3)] == [rows[0][1], "Title\n\nTwo\ngoes on.\nLast", "Three"]
+    assert [(got[i].removed_lines, got[i].removed_words) for i in (1, 2, 3)] == [(0, 0), (0, 60), (1, 60)]
 
 
 def test_neighbours_are_mostly_the_true_ones_and_exactly_scored(spark):

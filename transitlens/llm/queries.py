@@ -92,7 +92,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without passages of 50 words or more that an earlier place has line by line."""
+    """Every document without passages of 50 words or more that an earlier place has too."""
     return line_dedup.without_repeated_lines(table(spark, tables_dir, "documents"))
 
 
