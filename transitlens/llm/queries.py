@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from transitlens.llm import (
     exact_dedup,
+    jaccard_join,
     language_id,
     line_dedup,
     nearest_neighbours,
     packing,
     resharding,
     simhash,
+    source_divergence,
     source_mixing,
     toxicity,
+    vector_codes,
 )
 from transitlens.llm.work_tables import WorkFolder
 from transitlens.session import job
@@ -109,3 +112,23 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resharding.reshard(docs, shards=24).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+@job
+def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word use of each language's sources differs, and the words that mark each source."""
+    return source_divergence.source_divergence(table(spark, tables_dir, "documents"))
+
+
+@job
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's code of eight entry indexes, two hexadecimal digits each, with its error."""
+    coded = vector_codes.label_errors(vector_codes.coded_vectors(table(spark, tables_dir, "embeddings")))
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    return coded.select("vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+@job
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group that shares four fifths of its five-word shingles."""
+    return jaccard_join.similar_groups(table(spark, tables_dir, "documents"))
