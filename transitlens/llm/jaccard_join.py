@@ -1,17 +1,19 @@
 """Documents that share most of their word shingles, by adaptive multi-match prefixes.
 
-If two sets of shingles overlap enough, then whatever order all shingles are put
-in, the first few of one set and of the other share some.  A prefix longer by
-``m - 1`` must share ``m`` shingles, so longer prefixes cost more look-ups and
-leave fewer pairs to verify.  Three steps use this:
+If two sets must share many members, then whatever order all members are put in,
+the first few of one set and of the other share some.  A prefix longer by ``m - 1``
+must share ``m`` members, so longer prefixes cost more look-ups and leave fewer
+pairs to verify.  This is used three times:
 
 * A screen over all documents, in the order of hashes: a document stays if enough
   shingles of its prefix occur in other documents.  Then the same for whole sets.
-* Documents that stay order their shingles from rare to frequent, and each chooses
-  the prefix with the least estimated cost.
-* Pairs are verified on whole sets.  Each document first meets one document per
-  shingle, which joins most groups; then only pairs across the groups so found are
-  formed, so a group of near copies costs in proportion to its size.
+* Documents that stay order their shingles from rare to frequent.  Those that share
+  a prefix shingle all meet one of them, the host, and are compared with it in
+  full, so a group of near copies costs in proportion to its size.
+* Two documents that link although one of them does not link with their host must
+  differ from the host in the same shingles.  These differences are sets too, and
+  far smaller ones.  Each chooses the prefix with the least estimated cost; pairs
+  with enough matches are verified on whole sets.
 """
 
 from __future__ import annotations
@@ -31,8 +33,6 @@ from transitlens.llm.work_tables import WorkFolder, with_address
 MULTIPLIER = 0x9E3779B97F4A7C15
 #: Words whose hashes a task remembers.
 KNOWN_WORDS = 2_000_000
-#: Rounds in which documents meet one other document per shingle.
-MEETINGS = 2
 #: Verifying one shingle costs this share of one look-up.
 VERIFY = 0.1
 
@@ -163,38 +163,39 @@ def short_key(digest: Column) -> Column:
     return F.xxhash64(digest)
 
 
-def _cheapest_prefix(percent: int):
-    @F.pandas_udf("needed long, tokens array<long>")
-    def cheapest(sizes: pd.Series, frequencies: pd.Series, sets: pd.Series) -> pd.DataFrame:
-        """From each set's tokens, rare to frequent, those of the cheapest prefix, and the matches it asks for."""
-        found = []
-        for n, frequency, tokens in zip(sizes, frequencies, sets, strict=True):
-            least = n - required(n, percent) + 1
-            needed = np.arange(1, n // 3 + 2)
-            lookups = np.cumsum(frequency, dtype=float)[least - 1 : least - 1 + len(needed)]
-            needed = needed[: len(lookups)]
-            best = int(np.argmin(lookups * (1 + VERIFY * n / needed)))
-            found.append((needed[best], tokens[: least + best]))
-        return pd.DataFrame(found, columns=["needed", "tokens"])
+def cheapest_prefix(overlaps: pd.Series, sizes: pd.Series, frequencies: pd.Series, sets: pd.Series) -> pd.DataFrame:
+    """From sets that must share ``overlaps`` tokens, rare to frequent, the cheapest prefixes and the matches they ask for.
 
-    return cheapest
+    ``sizes`` tell what it costs to verify a pair.
+    """
+    found = []
+    for overlap, size, frequency, tokens in zip(overlaps, sizes, frequencies, sets, strict=True):
+        least = len(tokens) - overlap + 1
+        needed = np.arange(1, overlap + 1)
+        lookups = np.cumsum(frequency, dtype=float)[least - 1 :]
+        best = int(np.argmin(lookups * (1 + VERIFY * size / needed)))
+        found.append((needed[best], tokens[: least + best]))
+    return pd.DataFrame(found, columns=["needed", "tokens"])
+
+
+def links(difference: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets with ``sizes`` members together, of which ``difference`` are in one set only, overlap enough."""
+    return (sizes - difference) * 100 >= (sizes + difference) * percent
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets overlap enough."""
-    one = sets.select(F.col("digest").alias("a"), F.col("tokens").alias("tokens_a"))
-    two = sets.select(F.col("digest").alias("b"), F.col("tokens").alias("tokens_b"))
-    both = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    union = F.size("tokens_a") + F.size("tokens_b") - both
-    return pairs.join(one, "a").join(two, "b").where(both * 100 >= union * percent).select("a", "b")
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) with their sizes, the tokens that only one has, and whether they link."""
+    one, two = (sets.select(F.col("digest").alias(x), F.col("n").alias(f"n_{x}"), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
+    own = F.concat(F.array_except("tokens_a", "tokens_b"), F.array_except("tokens_b", "tokens_a"))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "n_a", "n_b", own.alias("apart")).withColumn(
+        "linked", links(F.size("apart"), F.col("n_a") + F.col("n_b"), percent))
 
 
-def _rooted(postings: DataFrame, links: DataFrame | None, work: WorkFolder, name: str) -> DataFrame:
-    """``postings`` with each set's component, so far as ``links`` show it."""
-    if links is None:
-        return postings.withColumn("root", F.col("digest"))
-    roots = connected_components(links, WorkFolder(work.spark, "components")).withColumnRenamed("node", "digest")
-    return work.save(name, postings.join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest")))
+def _rare_first(rows: DataFrame, group: list[str], owner: list[str]) -> DataFrame:
+    """``rows`` with a ``token`` each, as one row for each ``owner``: its tokens by their frequency in the ``group``."""
+    frequency = rows.groupBy(*group, "token").agg(F.count(F.lit(1)).alias("frequency"))
+    return rows.join(frequency, [*group, "token"]).groupBy(*owner).agg(
+        F.sort_array(F.collect_list(F.struct("frequency", "token"))).alias("ordered"), F.avg("frequency").alias("central"))
 
 
 def similar_sets(sets: DataFrame, percent: int, work: WorkFolder) -> DataFrame:
@@ -202,43 +203,34 @@ def similar_sets(sets: DataFrame, percent: int, work: WorkFolder) -> DataFrame:
 
     Every pair that overlaps enough ends in one component, through its own link or others.
     """
-    tokens = sets.select("digest", "n", F.explode("tokens").alias("token"))
-    frequency = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("frequency"))
-    ordered = tokens.join(frequency, "token").groupBy("digest", "n").agg(
-        F.sort_array(F.collect_list(F.struct("frequency", "token"))).alias("tokens"))
-    prefixes = ordered.select("digest", "n", _cheapest_prefix(percent)("n", "tokens.frequency", "tokens.token").alias("prefix"))
-    postings = work.save("prefixes", prefixes.select(
-        "digest", "n", "prefix.needed", F.explode("prefix.tokens").alias("token")))
-
-    def alike(n: Column, m: Column) -> Column:
-        return F.least(n, m) * 100 >= F.greatest(n, m) * percent
-
-    links = None
-    for meeting in range(MEETINGS):
-        rooted = _rooted(postings, links, work, f"rooted-{meeting}")
-        hosts = rooted.groupBy("token").agg(
-            F.min(F.struct(F.xxhash64("digest", F.lit(meeting)).alias("order"), "digest", "n", "root")).alias("host"))
-        met = rooted.join(hosts, "token").where((F.col("root") != F.col("host.root")) & alike(F.col("n"), F.col("host.n")))
-        found = work.save(f"met-{meeting}", _verified(
-            met.select(F.col("digest").alias("a"), F.col("host.digest").alias("b")).distinct(), sets, percent))
-        links = found if links is None else links.unionByName(found)
-
-    # Across components: of a token's sets, those in its largest component never meet each other.
-    rooted = _rooted(postings, links, work, "rooted")
-    main = work.save("main", (
-        rooted.groupBy("token", "root").agg(F.count(F.lit(1)).alias("sets"))
-        .groupBy("token").agg(F.max(F.struct("sets", "root")).alias("main"), F.count(F.lit(1)).alias("roots"))
-        .where("roots > 1").select("token", F.col("main.root").alias("main"))))
-    open_rows = work.save("open", rooted.join(main, "token"))
-    others = open_rows.select("token", *[F.col(c).alias(f"other_{c}") for c in ("digest", "n", "needed", "root")])
-    pairs = (
-        open_rows.where("root <> main").join(others, "token")
-        .where((F.col("root") != F.col("other_root")) & alike(F.col("n"), F.col("other_n"))
-               & ((F.col("other_root") == F.col("main")) | (F.col("digest") < F.col("other_digest"))))
-        .groupBy(F.least("digest", "other_digest").alias("a"), F.greatest("digest", "other_digest").alias("b"))
-        .agg(F.count(F.lit(1)).alias("matches"), F.min(F.least("needed", "other_needed")).alias("needed"))
-        .where("matches >= needed").select("a", "b"))
-    return links.unionByName(work.save("across", _verified(pairs, sets, percent)))
+    ordered = _rare_first(sets.select("digest", "n", F.explode("tokens").alias("token")), [], ["digest", "n"])
+    prefix = F.slice("ordered.token", 1, (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))
+    postings = work.save("prefixes", ordered.select("digest", "central", F.explode(prefix).alias("token")))
+    # The host has the most frequent shingles: an original rather than one of its edited copies.
+    hosts = postings.groupBy("token").agg(F.max(F.struct("central", "digest")).alias("host"))
+    pairs = postings.join(hosts, "token").select(F.col("digest").alias("a"), F.col("host.digest").alias("b")).where("a <> b").distinct()
+    met = work.save("met", _compared(pairs, sets, percent))
+    close = met.where("linked").select("a", "b")
+
+    roots = connected_components(close, WorkFolder(work.spark, "hosted")).withColumnRenamed("node", "a")
+    guests = work.save("guests", met.join(roots, "a", "left").select(
+        F.col("b").alias("host"), F.col("a").alias("digest"), F.col("n_a").alias("n"), "linked", F.coalesce("root", "a").alias("root"),
+        # What it must share with the differences of any set that links with it, but not with the host.
+        (F.floor((F.size("apart") * (100 + percent) + (F.col("n_b") - F.col("n_a")) * (100 - percent)) / (2 * (100 + percent))) + 1)
+        .alias("overlap"), "apart"))
+    columns = ["host", "digest", "n", "root", "overlap"]
+    differences = guests.select(*columns, "linked", F.explode("apart").alias("token"))
+    cheapest = F.pandas_udf(cheapest_prefix, "needed long, tokens array<long>")
+    rare = _rare_first(differences, ["host"], columns).where(F.size("ordered") >= F.col("overlap"))
+    indexed = rare.select("host", F.col("digest").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"),
+                          cheapest("overlap", "n", "ordered.frequency", "ordered.token").alias("prefix"))
+    index = indexed.select("host", "b", "n_b", "root_b", "prefix.needed", F.explode("prefix.tokens").alias("token"))
+    alike = F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent
+    across = (
+        differences.where("not linked").join(index, ["host", "token"]).where((F.col("root") != F.col("root_b")) & alike)
+        .groupBy("host", "digest", "b", "needed").agg(F.count(F.lit(1)).alias("matches")).where("matches >= needed")
+        .select(F.least("digest", "b").alias("a"), F.greatest("digest", "b").alias("b")).distinct())
+    return close.unionByName(work.save("across", _compared(across, sets, percent).where("linked").select("a", "b")))
 
 
 def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
