@@ -89,7 +89,8 @@ def feed_header_check(header_lines: DataFrame, expected=None, archives: DataFram
 
     The line loses one leading BOM and outer white space, is split on commas
     and must equal the expected names exactly (order and case).  A missing
-    member gives a row with present = false and passed = false.  ``archives``
+    member gives a row with present = false and passed = false; a member in
+    several parts passes if every part's line does.  ``archives``
     (archive_path) names those to check if some may have no member at all.
     """
     expected = MEMBER_COLUMNS if expected is None else expected
@@ -107,7 +108,7 @@ def feed_header_check(header_lines: DataFrame, expected=None, archives: DataFram
     j = pairs.join(got, ["archive_path", "member"], "left")
     return j.groupBy("archive_path", "member").agg(
         F.coalesce(F.max("found"), F.lit(False)).alias("present"),
-        F.coalesce(F.max(F.col("names") == F.col("expected")), F.lit(False)).alias("passed"),
+        F.coalesce(F.min(F.col("names") == F.col("expected")), F.lit(False)).alias("passed"),
     )
 
 

@@ -67,28 +67,29 @@ def full_model_build(model: StaticModel, rt: RealtimeModel, status: DataFrame, m
 
 
 def ingest_static_feed(spark: SparkSession, archives_path: str, store: TableStore, pattern: str = "*.zip") -> DataFrame:
-    """Land the newest changed timetable archive and replace the six raw tables.
+    """Land the newest timetable snapshot, if any of its archives changed, and replace the six raw tables.
 
-    Raw tables hold one snapshot, that of the archive landed last; older ones
-    that are new or changed count as superseded and are never loaded later.
+    All archives of one feed date are one snapshot: a member may be in several of
+    them, each part with its own header.  Raw tables hold the snapshot landed last;
+    older ones that are new or changed count as superseded and are never loaded later.
 
-    Order: hash and skip an unchanged archive; unpack; check every member's
+    Order: hash the archives and skip an unchanged snapshot; unpack; check every
     header (a failed or missing member stops the load before any table is
     written); read each member with its all-string schema; replace each raw
-    table whole; only then store the archive's hash.  Returns
+    table whole; only then store the archives' hashes.  Returns
     (member, rows_loaded), empty when nothing changed.
     """
-    archives = feed_archive.read_archives(spark, archives_path, pattern)
+    archives = feed_archive.read_archives(spark, archives_path, pattern).withColumn("snapshot", feed_archive.snapshot(F.col("path")))
     manifest = store.read("feed_manifest") if store.exists("feed_manifest") else None
     changed = feed_archive.detect_changed(feed_archive.content_hashes(archives), manifest).where("changed")
-    newest = archives.agg(F.max(F.struct("landed_at", F.col("path").alias("archive_path"))).alias("last")).select("last.archive_path")
-    newest = newest.join(changed.select("archive_path"), "archive_path")
-    todo = archives.join(newest.select(F.col("archive_path").alias("path")), "path")
-    if todo.isEmpty():
+    newest = archives.agg(F.max(F.struct("landed_at", "snapshot")).alias("last")).first().last
+    if newest is None or changed.where(feed_archive.snapshot(F.col("archive_path")) == newest.snapshot).isEmpty():
         return spark.createDataFrame([], "member string, rows_loaded bigint")
+    todo = archives.where(F.col("snapshot") == newest.snapshot)
     # Stored once, so that later steps read the members in parallel and never unpack again.
     lines = feed_archive.member_lines(store.overwrite("unpacked_feed", feed_archive.unpack_members(todo)))
-    report = quality.feed_header_check(feed_archive.header_lines(lines), archives=todo.select(F.col("path").alias("archive_path")))
+    headers = feed_archive.header_lines(lines).withColumn("archive_path", F.lit(newest.snapshot))
+    report = quality.feed_header_check(headers, archives=spark.range(1).select(F.lit(newest.snapshot).alias("archive_path")))
     failed = report.where(~F.col("passed")).collect()
     if failed:
         raise ValueError("feed header check failed: " + "; ".join(f"{r.archive_path}/{r.member} present={r.present}" for r in failed))

@@ -1,8 +1,9 @@
 """Landed feed archives (ZIP): unpack members and detect unchanged archives.
 
-An archive cannot be split, so each archive is one task.  That task hands on
-timetable members in blocks of whole lines, which later tasks parse in parallel;
-no member is ever held as one value.
+An archive cannot be split, so each archive is one task.  A large timetable comes
+as several archives of one feed date, which together are one snapshot and are
+unpacked side by side.  Members are handed on in blocks of whole records, which
+later tasks parse in parallel; no member is ever held as one value.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlens.sources.csv_records import text_records
 from transitlens.sources.schemas import MEMBER_COLUMNS
 
 BLOCK_BYTES = 1 << 20
@@ -23,12 +25,19 @@ BLOCK_SCHEMA = "archive_path string, member string, block bigint, content binary
 
 
 def _blocks(archive: zipfile.ZipFile, name: str) -> Iterator[bytes]:
-    """A member in blocks of about ``BLOCK_BYTES`` that end with a line; an empty member is one empty block."""
+    """A member in blocks of about ``BLOCK_BYTES`` that end with a record; an empty member is one empty block."""
     with archive.open(name) as text:
         block = text.read(BLOCK_BYTES)
-        yield block + text.readline()
-        while block := text.read(BLOCK_BYTES):
-            yield block + text.readline()
+        while True:
+            lines = [block, text.readline()]
+            # A line break between an odd quote and the next one belongs to a value.
+            inside = (block.count(b'"') + lines[1].count(b'"')) % 2
+            while inside and (line := text.readline()):
+                lines.append(line)
+                inside ^= line.count(b'"') % 2
+            yield b"".join(lines)
+            if not (block := text.read(BLOCK_BYTES)):
+                return
 
 
 def _is_readable(archive: zipfile.ZipFile, name: str) -> bool:
@@ -57,9 +66,15 @@ def _unzip_batches(batches, wanted):
 
 
 def read_archives(spark: SparkSession, path: str, pattern: str = "*.zip") -> DataFrame:
-    """Archive files as (path, content, landed_at) rows."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path).select(
-        "path", "content", F.col("modificationTime").alias("landed_at"))
+    """Archive files under ``path`` as (path, content, landed_at) rows."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "content", F.col("modificationTime").alias("landed_at"))
+
+
+def snapshot(path: Column) -> Column:
+    """What an archive is part of: the last date in its path, or the path itself if it has none."""
+    date = F.regexp_extract(path, r".*(\d{4}-\d{2}-\d{2})", 1)
+    return F.when(date == "", path).otherwise(date)
 
 
 def unpack_members(archives: DataFrame, members=None) -> DataFrame:
@@ -73,13 +88,13 @@ def unpack_members(archives: DataFrame, members=None) -> DataFrame:
 
 
 def member_lines(unpacked: DataFrame) -> DataFrame:
-    """Split members into lines numbered upwards (0 is the header); empty lines are dropped.
+    """Split members into records numbered upwards (0 is the header); empty lines are dropped.
 
-    Records must not contain line breaks inside quoted fields.
+    A record is a line, or several if a quoted value holds line breaks.
     """
     text = F.decode(F.col("content"), "UTF-8")
-    lines = unpacked.select("archive_path", "member", "block", F.posexplode(F.split(text, r"\r?\n")).alias("place", "line"))
-    # Each line takes a byte at least, so numbers of different blocks never meet.
+    lines = unpacked.select("archive_path", "member", "block", F.posexplode(text_records(text)).alias("place", "line"))
+    # Each record takes a byte at least, so numbers of different blocks never meet.
     numbered = lines.withColumn("line_no", F.when(F.col("block") == 0, F.col("place")).otherwise(F.col("block") * (1 << 32) + F.col("place")))
     return numbered.where((F.col("line") != "") | (F.col("line_no") == 0)).select("archive_path", "member", "line_no", "line")
 

@@ -5,69 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlens.sources.csv_records import file_records
 from transitlens.sources.schemas import MEMBER_COLUMNS, member_schema
 
 CSV_OPTIONS = {
-    "header": "true",
     "quote": '"',
     "escape": '"',
-    "enforceSchema": "false",
+    "multiLine": "true",
     "mode": "FAILFAST",
     "nullValue": "",
     "emptyValue": "",
-    "encoding": "UTF-8",
 }
 
 
-def first_lines(spark: SparkSession, path: str) -> list[tuple[str, str]]:
-    """(file, first line) of every data file under ``path``, read through Hadoop's FileSystem.
-
-    Only the first line of each file is read (like Spark's own header
-    handling), so this stays cheap however large the files are.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    it = fs.listFiles(root, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if name.startswith((".", "_")):
-            continue
-        stream = fs.open(st.getPath())
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        try:
-            out.append((st.getPath().toString(), reader.readLine() or ""))
-        finally:
-            reader.close()
-    return out
-
-
-def check_csv_headers(spark: SparkSession, path: str, member: str) -> None:
-    """Fail unless every file's header equals the member's columns exactly (order and case)."""
-    expected = MEMBER_COLUMNS[member]
-    for file, line in first_lines(spark, path):
-        names = (line[1:] if line.startswith("\ufeff") else line).strip(" \t\r\n").split(",")
-        if names != expected:
-            raise ValueError(f"{file}: header {names} does not match {member} columns {expected}")
+def parsed_records(records: DataFrame, member: str) -> DataFrame:
+    """CSV records (column ``record``) as the member's columns; empty and quoted-empty fields are null."""
+    schema = member_schema(member).simpleString()
+    return records.select(F.from_csv("record", schema, CSV_OPTIONS).alias("r")).select("r.*")
 
 
 def scan_feed_csv(spark: SparkSession, path: str, member: str) -> DataFrame:
     """Read a member's CSV files (any number) with its fixed schema, skipping each header.
 
-    Files are split and read in parallel.  Empty and quoted-empty fields read
-    as null; values are not trimmed.  A header differing from the schema in
-    order or case fails the read.
+    Files are split and read in parallel, though quoted values may hold commas,
+    doubled quotes and line breaks.  Empty and quoted-empty fields read as null;
+    values are not trimmed.  A header differing from the schema in order or case
+    fails the read.
     """
-    check_csv_headers(spark, path, member)
-    return spark.read.schema(member_schema(member)).options(**CSV_OPTIONS).csv(path)
+    return parsed_records(file_records(spark, path, ",".join(MEMBER_COLUMNS[member])), member)
 
 
 def parse_member_lines(lines: DataFrame, member: str) -> DataFrame:
-    """Data lines of one unpacked member parsed with its schema (JVM ``from_csv``)."""
-    schema = member_schema(member)
-    rows = lines.where((F.col("member") == member) & (F.col("line_no") > 0))
-    parsed = rows.select(F.from_csv(F.col("line"), schema.simpleString(), {"quote": '"', "escape": '"', "mode": "FAILFAST"}).alias("r"))
-    return parsed.select("r.*")
+    """Data records of one unpacked member parsed with its schema."""
+    return parsed_records(lines.where((F.col("member") == member) & (F.col("line_no") > 0)).select(F.col("line").alias("record")), member)
