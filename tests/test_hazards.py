@@ -301,11 +301,39 @@ def test_failed_polls_are_outcomes_beside_snapshots(spark):
     assert got == [("2026-10-07", 0, False, "undecodable feed snapshot"), ("2026-10-07", 1, False, "timed out")]
 
 
-def test_a_time_beyond_timestamps_rejects_its_message():
-    from transitlens.streaming.gtfs_rt import decode_entity, encode_entity
-
-    got = decode_entity(encode_entity({"entity_id": "e", "has_trip_update": True, "trip_id": "t", "trip_update_timestamp": 1 << 63}))
-    assert not got["ok"] and got["error"] == "time out of range"
+def test_a_time_beyond_timestamps_is_decoded_but_makes_no_log_row(spark):
+    from transitlens.streaming.flatten import flatten_messages
+    from transitlens.streaming.gtfs_rt import encode_entity, trip_update_decode
+
+    # Made-up updates: a time in microseconds, one that only an unsigned number holds, a plain one.
+    stop = lambda time: [{"stop_sequence": 1, "stop_id": "s", "arrival_time": time}]
+    entities = [{"trip_update_timestamp": 1_790_000_000_000_000, "stop_time_updates": stop(5)},
+                {"trip_update_timestamp": 1 << 63, "stop_time_updates": stop(5)},
+                {"trip_update_timestamp": 5, "stop_time_updates": stop(-(1 << 62))}, {"trip_update_timestamp": 5, "stop_time_updates": stop(6)}]
+    rows = [("t", 0, i, None, encode_entity({"entity_id": "e", "has_trip_update": True, "trip_id": "t"} | e), None) for i, e in enumerate(entities)]
+    messages = spark.createDataFrame(
+        rows, "topic string, partition int, offset long, timestamp timestamp, value binary, headers array<struct<key:string,value:binary>>")
+    decoded, undecodable = trip_update_decode(messages)
+    assert [r.trip_update_timestamp for r in decoded.orderBy("offset").collect()] == [1_790_000_000_000_000, -(1 << 63), 5, 5]
+    assert undecodable.count() == 0
+    log, rejects = flatten_messages(messages, "2026-10-12T00:00:00Z", "Australia/Adelaide")
+    assert log.count() == 1 and [(r.offset, r.reason) for r in rejects.orderBy("offset").collect()] == [(i, "time out of range") for i in range(3)]
+
+
+def test_poll_times_take_every_offset_form(spark):
+    from transitlens.streaming.status import parse_poll_status
+
+    # Made-up polls at one instant, then times without an offset or that are none.
+    same = ["2026-10-06T02:00:00+00:00", "2026-10-06T02:00Z", "2026-10-06T02Z", "20261006T020000Z", "2026-10-06T11:30:00+0930", "2026-10-06T11+09",
+            "2026-10-05T21:00:00-05", "2026-10-06 02:00:00.000z", "2026-10-06T02:00:00,0000000Z", "2026-10-06T11:30:15+09:30:15"]
+    same[5] = "2026-10-06T11:00+09"
+    wrong = ["2026-10-06T02:00:00", "2026-10-06", "2026-10-06T02:00:00 Adelaide", "2026-13-06T02:00:00Z", "2026-10-06T25:00:00Z", "+09:30", ""]
+    body = '{"feed_name": "f", "polled_at": "%s", "entity_count": 1, "http_success": true}'
+    rows = [("t", 0, i, (body % t).encode()) for i, t in enumerate(same + wrong)]
+    accepted, rejects = parse_poll_status(spark.createDataFrame(rows, "topic string, partition int, offset long, value binary"))
+    assert {r.offset for r in rejects.collect()} == set(range(len(same), len(same + wrong)))
+    assert {str(r.polled_at) for r in accepted.collect()} == {"2026-10-06 02:00:00"} and accepted.count() == len(same)
+    assert sorted(str(r.polled_date) for r in accepted.collect()) == ["2026-10-05"] + ["2026-10-06"] * (len(same) - 1)
 
 
 def test_loading_keeps_the_archive_landed_last(spark, tmp_path):

@@ -1,12 +1,13 @@
-import re
-
 """Plan shape: the scale properties the design relies on, read from Spark's own plans."""
 
+import re
+
+from tests.compare import spark_rows
 from tests.conftest import data_dir
 from transitlens.operators import realtime
 from transitlens.operators.staging import rt_log_typed
 from transitlens.plans.model import StaticModel, realtime_model
-from transitlens.sources.storage import append_partitioned
+from transitlens.sources.storage import TableStore, append_partitioned
 
 
 def _plan(df) -> str:
@@ -72,3 +73,17 @@ def test_live_window_can_prune_partitions(spark, scratch):
     plain = realtime.rt_log_window(typed, "live", as_of="2026-10-06T02:00:00Z")
     # On a log whose dates agree, both give the same rows.
     assert pruned.count() == plain.count()
+
+
+def test_segments_of_stored_events_take_one_exchange(spark, scratch):
+    static = StaticModel(spark, data_dir("sf0.001"), TableStore(spark, scratch))
+    fresh = static.route_segments
+    static.materialize("stop_event_fact")
+    plan = _plan(static.route_segments)
+    # With adaptive execution the initial plan shows each exchange once.
+    assert plan.count("Exchange ") == 1 and "Exchange hashpartitioning(trip_id" in plan
+    assert spark_rows(static.route_segments) == spark_rows(fresh)
+
+
+def test_zone_counts_do_not_copy_the_events(spark):
+    assert "Expand" not in _plan(StaticModel(spark, data_dir("sf0.001")).zone_service)

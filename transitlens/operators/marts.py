@@ -42,12 +42,17 @@ def route_lengths(trips: DataFrame, shapes: DataFrame, routes: DataFrame) -> Dat
 
 
 def zone_service(stop_events: DataFrame, zones: DataFrame) -> DataFrame:
-    """Served stops, routes and visits per zone; aggregated before the join to zones."""
-    per_zone = stop_events.groupBy("lga_name").agg(
-        F.count_distinct("stop_id").alias("stop_count"),
-        F.count_distinct("route_id").alias("route_count"),
-        F.count(F.lit(1)).alias("scheduled_stop_visits"),
-    )
+    """Served stops, routes and visits per zone; aggregated before the join to zones.
+
+    Visits are counted per stop and route first: both distinct counts then run
+    over those few rows, and no copy of the stop events is made for either.
+    """
+    visits = stop_events.groupBy("lga_name", "stop_id", "route_id").agg(F.count(F.lit(1)).alias("visits"))
+    stops = visits.groupBy("lga_name", "stop_id").agg(F.sum("visits").alias("visits"))
+    routes = visits.select("lga_name", "route_id").distinct().groupBy("lga_name").agg(F.count("route_id").alias("route_count"))
+    per_zone = stops.groupBy("lga_name").agg(
+        F.count("stop_id").alias("stop_count"), F.sum("visits").alias("scheduled_stop_visits")
+    ).join(routes, "lga_name")
     return per_zone.join(zones.select("lga_name"), "lga_name").select(
         "lga_name", "stop_count", "route_count", "scheduled_stop_visits"
     )

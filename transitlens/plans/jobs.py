@@ -45,8 +45,16 @@ def _stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return _static(spark, tables_dir, store=True).materialize(name)
 
 
-def _rt(spark: SparkSession, tables_dir: str, store: bool = False, **window) -> RealtimeModel:
-    return realtime_model(_static(spark, tables_dir, store), **window)
+def _rt(spark: SparkSession, tables_dir: str, **window) -> RealtimeModel:
+    """The realtime model, on the stored stop events if they are current."""
+    static = _static(spark, tables_dir, store=True)
+    static.use_current("stop_event_fact")
+    return realtime_model(static, **window)
+
+
+def _delay_mart(spark: SparkSession, tables_dir: str, **window) -> DataFrame:
+    """The delay mart behind the delay reports: built once, then read until an input changes."""
+    return _rt(spark, tables_dir, **window).current("delay_propagation")
 
 
 # staging -------------------------------------------------------------------
@@ -258,12 +266,12 @@ def rt_log_window(spark, tables_dir, mode: str = REPLAY, **window):
 
 @job
 def latest_stop_updates(spark, tables_dir, mode: str = REPLAY, **window):
-    return _rt(spark, tables_dir, store=True, mode=mode, **window).materialize("latest_stop_updates")
+    return _rt(spark, tables_dir, mode=mode, **window).materialize("latest_stop_updates")
 
 
 @job
 def rt_delay_fact(spark, tables_dir, mode: str = REPLAY, **window):
-    return _rt(spark, tables_dir, store=True, mode=mode, **window).materialize("rt_delay_fact")
+    return _rt(spark, tables_dir, mode=mode, **window).materialize("rt_delay_fact")
 
 
 @job
@@ -273,7 +281,7 @@ def trip_delay_steps(spark, tables_dir, mode: str = REPLAY, **window):
 
 @job
 def delay_propagation(spark, tables_dir, mode: str = REPLAY, **window):
-    return _rt(spark, tables_dir, store=True, mode=mode, **window).materialize("delay_propagation")
+    return _rt(spark, tables_dir, mode=mode, **window).materialize("delay_propagation")
 
 
 @job
@@ -314,23 +322,23 @@ def service_delivery_report(spark, tables_dir, first_date: str = "2026-09-28", l
 
 
 @job
-def data_as_of(spark, tables_dir):
-    return insights.data_as_of(_rt(spark, tables_dir).delay_propagation)
+def data_as_of(spark, tables_dir, **window):
+    return insights.data_as_of(_delay_mart(spark, tables_dir, **window))
 
 
 @job
-def route_delay_summary(spark, tables_dir, route: str | None = None):
-    return insights.route_delay_summary(_rt(spark, tables_dir).delay_propagation, route)
+def route_delay_summary(spark, tables_dir, route: str | None = None, **window):
+    return insights.route_delay_summary(_delay_mart(spark, tables_dir, **window), route)
 
 
 @job
-def route_delay_profile(spark, tables_dir, route: str = "T100"):
-    return insights.route_delay_profile(_rt(spark, tables_dir).delay_propagation, route)
+def route_delay_profile(spark, tables_dir, route: str = "T100", **window):
+    return insights.route_delay_profile(_delay_mart(spark, tables_dir, **window), route)
 
 
 @job
-def top_delay_increases(spark, tables_dir, route: str = "T100", k: int = 10):
-    return insights.top_delay_increases(_rt(spark, tables_dir).delay_propagation, route, k)
+def top_delay_increases(spark, tables_dir, route: str = "T100", k: int = 10, **window):
+    return insights.top_delay_increases(_delay_mart(spark, tables_dir, **window), route, k)
 
 
 # checks ----------------------------------------------------------------------

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transitlens import __version__
 from transitlens.functions.timeconv import NETWORK_TZ
 from transitlens.operators import dimensions, facts, geo, marts, realtime, staging
-from transitlens.sources.storage import ensure_checkpoint_dir
-from transitlens.sources.tables import read_table
+from transitlens.sources.storage import ensure_checkpoint_dir, files_state
+from transitlens.sources.tables import RAW_TIMETABLE, read_table, table_path
 
 # Layout keys of the stored tables that grow with the network: rows are
 # range-partitioned and sorted by these, so Parquet statistics prune files for
@@ -64,16 +65,30 @@ class StaticModel:
             return self._stored[name]
         return build()
 
+    def origin(self, *more: str) -> str:
+        """What this model's tables are built from: the input files as they are now, and the package's version."""
+        paths = [table_path(self.tables_dir, t) for t in (*RAW_TIMETABLE, "zone_features", *more)]
+        return f"{__version__} {self.tz} {files_state(self.spark, paths)}"
+
     def materialize(self, name: str) -> DataFrame:
         """Write table ``name`` to the store (replacing it whole); later tables read it."""
         if self.store is None:
             raise RuntimeError("materialize needs a TableStore")
+        # Inputs that change during the build make the table outdated, so they are looked at first.
+        origin = self.origin()
         df = getattr(self, name)
         self._stored[name] = self.store.overwrite(
-            name, df, partition_by=PARTITION_KEYS.get(name), cluster_by=CLUSTER_KEYS.get(name)
+            name, df, partition_by=PARTITION_KEYS.get(name), cluster_by=CLUSTER_KEYS.get(name), origin=origin
         )
         return self._stored[name]
 
+    def use_current(self, name: str) -> DataFrame | None:
+        """Read table ``name`` from the store from now on, if it is there and no input has changed since."""
+        found = self.store.read_if_built_from(name, self.origin())
+        if found is not None:
+            self._stored[name] = found
+        return found
+
     # staging
     @property
     def stage_routes(self) -> DataFrame:
@@ -141,7 +156,12 @@ class StaticModel:
 
     @property
     def route_segments(self) -> DataFrame:
-        return self._get("route_segments", lambda: facts.route_segments(self.stop_event_fact))
+        def build() -> DataFrame:
+            events = self.stop_event_fact
+            # Stored events lie by route and stop; fresh ones come from the trip join and lie by trip already.
+            return facts.route_segments(events.repartition("trip_id") if "stop_event_fact" in self._stored else events)
+
+        return self._get("route_segments", build)
 
     # marts
     @property
@@ -191,8 +211,10 @@ class RealtimeModel:
         replay_date: str = realtime.DEFAULT_REPLAY_DATE,
         as_of: str = realtime.DEFAULT_AS_OF,
         prune_ingest_dates: bool = False,
+        log_table: str | None = None,
     ):
         self.static = static
+        self.log_table = log_table
         self.log = log
         self.mode = mode
         self.replay_date = replay_date
@@ -203,14 +225,27 @@ class RealtimeModel:
     def _get(self, name: str, build) -> DataFrame:
         return self._stored[name] if name in self._stored else build()
 
+    def origin(self) -> str | None:
+        """What the window's tables are built from, if the log is an input table and not any other DataFrame."""
+        if self.log_table is None:
+            return None
+        window = self.replay_date if self.mode == realtime.REPLAY else self.as_of
+        return f"{self.mode} {window} {self.prune_ingest_dates} {self.static.origin(self.log_table)}"
+
     def materialize(self, name: str) -> DataFrame:
         store = self.static.store
+        origin = self.origin()
         df = getattr(self, name)
         self._stored[name] = store.overwrite(
-            name, df, partition_by=PARTITION_KEYS.get(name), cluster_by=CLUSTER_KEYS.get(name)
+            name, df, partition_by=PARTITION_KEYS.get(name), cluster_by=CLUSTER_KEYS.get(name), origin=origin
         )
         return self._stored[name]
 
+    def current(self, name: str) -> DataFrame:
+        """The stored table ``name`` if no input has changed since it was built, else a new one."""
+        found = self.static.store.read_if_built_from(name, self.origin())
+        return self.materialize(name) if found is None else found
+
     @property
     def rt_log_typed(self) -> DataFrame:
         return staging.rt_log_typed(self.log)
@@ -246,4 +281,4 @@ class RealtimeModel:
 
 
 def realtime_model(static: StaticModel, **window) -> RealtimeModel:
-    return RealtimeModel(static, static.raw("rt_update_log"), **window)
+    return RealtimeModel(static, static.raw("rt_update_log"), log_table="rt_update_log", **window)

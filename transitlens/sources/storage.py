@@ -13,6 +13,7 @@ works on HDFS, object stores and local disk.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_COMMITTED"
+ORIGIN = "_BUILT_FROM"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -59,6 +61,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def files_state(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files under ``paths``: it changes when any of them does."""
+    digest = hashlib.sha256()
+    for path in paths:
+        fs, p = _fs(spark, path)
+        found = []
+        if fs.exists(p):
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                file = files.next()
+                found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+        digest.update("\n".join([path, *sorted(found), ""]).encode())
+    return digest.hexdigest()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -103,22 +120,35 @@ class TableStore:
         v = self.current_version(name)
         if v is None:
             raise FileNotFoundError(f"no committed version of table {name!r} under {self.root}")
-        folder = f"{self.table_dir(name)}/{v}"
+        return self._version(name, v)
+
+    def _version(self, name: str, version: str) -> DataFrame:
+        folder = f"{self.table_dir(name)}/{version}"
         schema = StructType.fromJson(json.loads(read_text(self.spark, f"{folder}/{COMMIT_MARKER}")))
         return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
 
+    def read_if_built_from(self, name: str, origin: str) -> DataFrame | None:
+        """The stored table ``name``, if its newest version was built from ``origin``."""
+        v = self.current_version(name)
+        note = v and f"{self.table_dir(name)}/{v}/{ORIGIN}"
+        if not note or not path_exists(self.spark, note) or read_text(self.spark, note) != origin:
+            return None
+        return self._version(name, v)
+
     def overwrite(
         self,
         name: str,
         df: DataFrame,
         partition_by: list[str] | None = None,
         cluster_by: list[str] | None = None,
+        origin: str | None = None,
     ) -> DataFrame:
         """Replace table ``name`` by ``df``; returns the stored table read back.
 
         ``cluster_by`` range-partitions and sorts rows by those keys so that
         Parquet min/max statistics prune row groups on them; ``partition_by``
         writes one folder per value.  Layout never changes the rows.
+        ``origin`` notes what the table is built from, for ``read_if_built_from``.
         """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.table_dir(name)}/{version}"
@@ -131,6 +161,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        if origin:
+            write_text(self.spark, f"{target}/{ORIGIN}", origin)
         # An empty partitioned table has no file that tells its schema, so the marker keeps it.
         write_text(self.spark, f"{target}/{COMMIT_MARKER}", df.schema.json())
         # Partition columns come back last from a partitioned folder; restore the order.

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from transitlens.sources.schemas import UPDATE_LOG_SCHEMA
 
 ACCEPTED, REJECTED = "accepted", "rejected"
+#: Seconds whose microseconds still fit a timestamp.
+LATEST_SECOND = (1 << 63) // 1_000_000 - 1
 
 
 def _blank_to_null(c):
@@ -48,12 +50,16 @@ def message_outcomes(messages: DataFrame, as_of: str, tz: str) -> DataFrame:
 
     ``outcome`` tells them apart.  Metadata is computed from the headers first
     and carried through the decoder on the same rows, so this also works on a
-    stream (no join).  Entities without stop updates give no row.
+    stream (no join).  Entities without stop updates give no row; those with a
+    time that no timestamp can hold are rejected.
     """
     from transitlens.streaming.gtfs_rt import decode_messages
 
     with_meta = messages.select("*", *[c.alias(n) for c, n in zip(_metadata_columns(as_of, tz), _META)])
     decoded = decode_messages(with_meta, keep=_META)
+    times = F.concat(F.array("trip_update_timestamp"), F.col("stop_time_updates.arrival_time"))
+    unfit = F.col("ok") & F.exists(times, lambda t: F.coalesce(~t.between(-LATEST_SECOND, LATEST_SECOND), F.lit(False)))
+    decoded = decoded.withColumn("error", F.when(unfit, "time out of range").otherwise(F.col("error"))).withColumn("ok", F.col("error").isNull())
     no_update = F.array(F.lit(None).cast(decoded.schema["stop_time_updates"].dataType.elementType))
     updates = F.when(~F.col("ok"), no_update).when(F.col("has_trip_update"), F.col("stop_time_updates"))
     return decoded.withColumn("u", F.explode(updates)).select(

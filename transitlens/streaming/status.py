@@ -12,8 +12,23 @@ STATUS_JSON = (
     "http_success boolean, error_message string"
 )
 REQUIRED_KEYS = ["feed_name", "polled_at", "entity_count", "http_success"]
-# An ISO-8601 time that ends with a UTC offset (Z or +hh:mm / -hh:mm).
-OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
+# An ISO-8601 calendar date and time: year, month, day; hour, minute, second and fraction; offset from UTC.
+# Separators may be left out, and so may all parts after the hour.
+ISO_TIME = (r"\A(\d{4})-?(\d{2})-?(\d{2})[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?"
+            r"(?:([Zz])|([+-]\d{2})(?::?(\d{2})(?::?(\d{2}))?)?)\z")
+OFFSET_PATTERN = r"[T ].*([Zz]|[+-][0-9:]+)\z"
+
+
+def iso_time(text):
+    """An ISO-8601 time with an offset in its longest form; null for any other text."""
+    parts = F.split(F.regexp_replace(text, ISO_TIME, "$1-$2-$3T$4,$5,$6,$7,$8$9,$10,$11"), ",")
+
+    def longest(p):
+        two = lambda i: F.rpad(p[i], 2, "0")
+        offset = F.rpad(F.translate(p[4], "Zz", "++"), 3, "0")
+        return F.concat(p[0], F.lit(":"), two(1), F.lit(":"), two(2), F.lit("."), F.rpad(p[3], 6, "0"), offset, F.lit(":"), two(5), F.lit(":"), two(6))
+
+    return F.transform(F.array(parts), lambda p: F.when(F.size(p) == 7, longest(p)))[0]
 
 
 def poll_outcomes(messages: DataFrame) -> DataFrame:
@@ -26,7 +41,8 @@ def poll_outcomes(messages: DataFrame) -> DataFrame:
     text = F.when(F.is_valid_utf8(raw), raw)
     keys = F.json_object_keys(text)
     p = messages.select("topic", "partition", "offset", F.make_valid_utf8(raw).alias("_text"), keys.alias("_keys"), F.from_json(text, STATUS_JSON).alias("j"))
-    polled_at = F.try_to_timestamp(F.col("j.polled_at"))
+    p = p.withColumn("_iso", iso_time(F.col("j.polled_at")))
+    polled_at = F.try_to_timestamp("_iso")
     reason = (
         F.when(F.col("_keys").isNull(), "not a JSON object")
         .when(
@@ -41,7 +57,7 @@ def poll_outcomes(messages: DataFrame) -> DataFrame:
         .when(polled_at.isNull(), "unreadable poll time")
     )
     poll = F.struct(
-        F.to_date(F.substring("j.polled_at", 1, 10)).alias("polled_date"),
+        F.to_date(F.substring("_iso", 1, 10)).alias("polled_date"),
         polled_at.alias("polled_at"),
         F.col("j.feed_name").alias("feed_name"),
         # Half a microsecond makes up for what a double lacks of the time written.
