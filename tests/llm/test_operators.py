@@ -148,6 +148,58 @@ def test_mixing_repeats_epochs_up_to_the_budget(spark):
     assert once.columns == docs.columns and once.count() == 101
 
 
+def test_the_mix_does_not_hang_on_where_documents_are_stored(spark, scratch):
+    rows = [(i, f"w{i} " * (i % 9 + 1), "a" if i % 3 else "b") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixes = []
+    for parts in (1, 4):
+        docs.repartition(parts).write.parquet(f"{scratch}/{parts}")
+        plan = source_mixing.mixing_plan(spark.read.parquet(f"{scratch}/{parts}"), ["source"], {}, share=0.5, epochs=2, seed=3)
+        mixes.append({r.doc_id: r.copies for r in plan.collect()})
+    assert mixes[0] == mixes[1] and len(set(mixes[0].values())) > 1
+
+
+def test_mixes_equal_taking_documents_one_by_one(spark):
+    """Each leaf's copies: whole epochs, then rows in their order until its budget is spent."""
+    rows = [(i, "w " * (i % 7), "en" if i % 4 else None, f"s{i % 3}") for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    plan = source_mixing.mixing_plan(docs, ["lang", "source"], {"lang": {"en": 3.0}}, share=0.7, epochs=3).collect()
+    leaves = defaultdict(list)
+    for r in plan:
+        leaves[r.lang, r.source].append(r)
+    sizes = spark.createDataFrame([(*leaf, sum(r.tokens for r in own)) for leaf, own in leaves.items()], "lang string, source string, tokens long")
+    total = sum(r.tokens for r in plan)
+    for b in source_mixing.node_budgets(sizes, ["lang", "source"], {"lang": {"en": 3.0}}, 0.7 * total, 3).collect():
+        own = leaves[b.lang, b.source]
+        taken = sum(r.tokens * r.copies for r in own)
+        # The last row may reach over the budget.
+        assert b.budget <= taken + 1e-6 and taken < b.budget + 7
+        assert max(r.copies for r in own) - min(r.copies for r in own if r.tokens) <= 1
+
+
+def test_number_signs_are_no_letters():
+    model = language_id.fit(language_id.presence_rows(["the cat", "der hund"]), ["en", "de"])
+    assert model.predict(["½", "5²", "Ⅷ 12", "٣", "", None])[0] == ["und"] * 6
+    assert "und" not in model.predict(["½ cat", "日"])[0]
+
+
+def test_language_scores_equal_the_regression_on_plain_kernels():
+    """The folded matrix gives what kernel values with all landmarks and the regressions give."""
+    draw = random.Random(2)
+    texts = ["".join(draw.choices("abcdefgh " if i % 2 else "efghijkl ", k=30)) for i in range(40)]
+    rows, names = language_id.presence_rows(texts), ["x" if i % 2 else "y" for i in range(40)]
+    model = language_id.fit(rows, names, landmarks=40, ridge=0.01)
+    grams = [{t[i : i + n] for n in (1, 2, 3) for i in range(len(t) - n + 1)} for t in texts]
+    plain = np.array([[len(a & b) / np.sqrt(len(a) * len(b)) for b in grams] for a in grams])
+    # Kernel ridge regression of +1 and 0 with a constant, by its normal equations; both languages are equally common.
+    centre = np.eye(40) - 1 / 40
+    target = np.array([n == "x" for n in names], float)
+    dual = np.linalg.solve(centre @ plain @ centre + 0.01 * 40 * np.eye(40), target - target.mean())
+    expected = target.mean() + centre @ plain @ centre @ dual
+    found = rows.astype(float) @ model.weights[:, 0] / np.sqrt(rows.sum(1)) + model.bias[0]
+    assert np.abs(found - expected).max() < 0.02
+
+
 def test_packing_is_an_exact_partition_of_the_token_ids(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
@@ -227,6 +279,24 @@ def test_neighbours_are_mostly_the_true_ones_and_exactly_scored(spark):
     assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == 0] == [40, 41, 42, 43, 44]
 
 
+@pytest.mark.parametrize("count", [2, 3, 8, 12])
+def test_small_tables_give_all_candidates(spark, count):
+    draw = np.random.default_rng(count)
+    vectors = draw.normal(size=(count, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = nearest_neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.lit(True)).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    for q in range(count):
+        best = [i for i in np.argsort(-(unit @ unit[q])) if i != q][:5]
+        assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == best
+
+
+def test_windows_widen_until_they_hold_enough():
+    assert nearest_neighbours.windows({0: 5, 1: 5, 3: 5, 4: 5}, 10, 1) == [
+        (0, 0), (0, 1), (1, 0), (1, 1), (1, 3), (3, 1), (3, 3), (3, 4), (4, 3), (4, 4)]
+    assert nearest_neighbours.windows({0: 1, 1: 1, 2: 1}, 3, 0) == [(i, j) for i in range(3) for j in range(3)]
+
+
 def test_transfers_move_the_least(spark):
     draw = random.Random(4)
     for _ in range(50):
@@ -273,6 +343,17 @@ def test_each_shard_is_a_file_of_whole_rows_and_even_ones_stay(spark, scratch):
     assert sorted((r.shard, r.slot) for r in again.collect()) == [(s, i) for s in range(4) for i in range(4)]
 
 
+def test_slots_have_no_gaps_whatever_the_session_says_of_file_sizes(spark):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "5")
+    try:
+        got = resharding.reshard(docs_of(spark, [(i, "text") for i in range(100)]), 3).select("shard", "slot").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    for shard in range(3):
+        slots = sorted(r.slot for r in got if r.shard == shard)
+        assert slots == list(range(len(slots)))
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": ["the", "with", "thing", "ought"], "de": ["über", "schön", "nicht", "zeit"], "es": ["años", "que", "ción", "llamar"]}
     draw = random.Random(6)

@@ -11,15 +11,12 @@ scored by one product.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COLUMNS = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
 #: Odd multipliers that spread n-grams of one to three characters over 32 bits.
 SPREAD = [np.uint32(m) for m in (2654435761, 2246822519, 3266489917)]
 UNKNOWN = "und"
@@ -64,7 +61,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-        known = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if self.languages else []
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if self.languages else []
         for at in range(0, len(known), TOGETHER):
             batch = known[at : at + TOGETHER]
             rows = presence_rows([texts[i] for i in batch])

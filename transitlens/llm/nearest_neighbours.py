@@ -69,6 +69,10 @@ def curve_keys(vector: Column, curves: int, seed: int) -> Column:
     return keys(vector)
 
 
+#: Vectors that a query meets on a curve at least.
+LEAST_MET = 500
+
+
 def _best(nearest: int):
     """The queries' ``nearest`` vectors within one part of a range."""
 
@@ -103,6 +107,23 @@ def _best(nearest: int):
     return best
 
 
+def windows(filled: dict[int, int], wanted: int, beside: int) -> list[tuple[int, int]]:
+    """``(range, met)``: the ranges that a query in each range meets, given how many rows each has.
+
+    That is ``beside`` ranges to each side, and more until ``wanted`` rows are met or all.
+    """
+    names, found = sorted(filled), []
+    for at, name in enumerate(names):
+        reach = beside
+        while True:
+            met = names[max(0, at - reach) : at + reach + 1]
+            if len(met) == len(names) or sum(filled[m] for m in met) >= wanted:
+                break
+            reach += 1
+        found += [(name, m) for m in met]
+    return found
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = 5, *, curves: int = 8, ranges: int = 16,
                        beside: int = 1, seed: int = 0) -> DataFrame:
     """``query_id, rank, vec_id, score`` of each query's ``nearest`` rows found among ``vectors`` (vec_id, embedding).
@@ -112,7 +133,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = 5, *
     Null and zero vectors, those with null, infinite or NaN components, and those
     of another length than most take no part.
 
-    A query meets ``2 * beside + 1`` of ``ranges`` ranges on each curve.  The
+    A query meets ``2 * beside + 1`` of ``ranges`` ranges on each curve, near the
+    ends of a curve too, and ``LEAST_MET`` rows or all in any case.  The
     defaults find over 0.9 of the true neighbours even among vectors without
     any structure; clustered ones allow more ranges, which cost less.
     """
@@ -128,16 +150,21 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = 5, *
     # Cuts between ranges, and how full each range is: a few numbers for each curve.
     shares = [i / ranges for i in range(1, ranges)]
     cuts = keyed.agg(*[F.percentile_approx(F.col("keys")[c], shares).alias(f"c{c}") for c in range(curves)]).first()
-    cuts = [list(c or []) for c in cuts]
+    # Equal cuts would leave ranges empty.
+    cuts = [sorted(set(c or [])) for c in cuts]
     placed = keyed.select("vec_id", "place", "vector", F.explode(F.array(*[
         F.struct(F.lit(c).alias("curve"), sum(((F.col("keys")[c] > F.lit(x)).cast("int") for x in cuts[c]), F.lit(0)).alias("range"))
         for c in range(curves)])).alias("at")).select("vec_id", "place", "vector", "at.*")
-    counts = placed.groupBy("curve", "range").agg(F.count(F.lit(1)).alias("n")).select(
-        "curve", "range", F.ceil(F.col("n") / PART).alias("parts"))
-    counts = F.broadcast(work.save("range-parts", counts))
+    filled = placed.groupBy("curve", "range").agg(F.count(F.lit(1)).alias("n")).collect()
+    spark = vectors.sparkSession
+    counts = F.broadcast(spark.createDataFrame([(r.curve, r.range, -(-r.n // PART)) for r in filled], "curve int, range int, parts long"))
+    by_curve = [{r.range: r.n for r in filled if r.curve == c} for c in range(curves)]
+    reach = [(c, *pair) for c, own in enumerate(by_curve)
+             for pair in windows(own, max(LEAST_MET, sum(own.values()) * (2 * beside + 1) // ranges), beside)]
+    reach = F.broadcast(spark.createDataFrame(reach, "curve int, range int, met int"))
     stored = placed.join(counts, ["curve", "range"]).withColumn("part", F.pmod(F.xxhash64("place"), "parts"))
     near = counts.withColumnRenamed("range", "met")
-    asked = placed.where(is_query).withColumn("met", F.explode(F.sequence(F.col("range") - beside, F.col("range") + beside)))
+    asked = placed.where(is_query).join(reach, ["curve", "range"])
     asked = asked.join(near, ["curve", "met"]).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     columns = ["place", "vec_id", "vector"]
     met = (

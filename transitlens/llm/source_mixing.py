@@ -68,12 +68,13 @@ def copies(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, floa
 
     The budget is ``share`` of all tokens (words).  A leaf takes all its rows in
     its first epochs, and in the last one those that start before its budget
-    ends, in an order that hangs on ``seed`` and the epoch.  Null names of a
-    level form a node of their own; rows without words go with full epochs.
+    ends, in an order that hangs on ``seed``, the epoch, and each row's id and
+    text, not on where the rows are stored.  Null names of a level form a node of
+    their own; rows without words go with full epochs.
     """
     # A leaf is named by all its levels; the name is never null.
     rows = work.save("mix-rows", docs.select(
-        "address", "doc_id", *levels, word_count(docs["text"]).alias("tokens"),
+        "address", "doc_id", *levels, word_count(docs["text"]).alias("tokens"), F.xxhash64(docs["text"]).alias("content"),
         F.to_json(F.struct(*levels), {"ignoreNullFields": "false"}).alias("leaf")))
     leaves = work.save("leaves", rows.groupBy(*levels, "leaf").agg(F.sum("tokens").alias("tokens")))
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
@@ -84,7 +85,7 @@ def copies(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, floa
         F.col("tokens").alias("leaf_tokens")))
     ordered = work.save("ordered", rows.join(plan, "leaf").select(
         *rows.columns, "whole", (F.col("budget") - F.col("whole") * F.col("leaf_tokens")).alias("rest"),
-        F.xxhash64(F.lit(seed), "whole", "doc_id", "address").alias("order")))
+        F.xxhash64(F.lit(seed), "whole", "doc_id", "content").alias("order")))
     return running_totals(ordered, "leaf", "order", ["tokens"], work, "leaf-ranges").select(
         "address", "doc_id", *levels, "tokens",
         (F.col("whole") + (F.col("tokens_before") < F.col("rest")).cast("int")).cast("int").alias("copies"))

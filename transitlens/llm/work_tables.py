@@ -23,8 +23,8 @@ class WorkFolder:
         return f"{self.root}/{name}"
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` once and return the stored table."""
-        df.write.parquet(self.path(name))
+        """Write ``df`` once, each task's rows to one file, and return the stored table."""
+        df.write.option("maxRecordsPerFile", 0).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
 
