@@ -221,6 +221,23 @@ def test_packing_is_an_exact_partition_of_the_token_ids(spark):
     assert max(ends.values()) <= 4096 and len(ends) * 4096 < 1.1 * sum(ends.values()) + 4096
 
 
+def test_sequences_hold_every_document_whole(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    from tokenizers import Tokenizer
+
+    rows = [*ODD, *((100 + i, f"word{i} " * (i * 7 % 90)) for i in range(60))]
+    docs, tokenizer = docs_of(spark, rows), Tokenizer.from_file(path)
+    ids = {r.sequence_id: r for r in packing.sequences(docs, path, pad_id=-1, capacity=256).collect()}
+    for r in ids.values():
+        assert len(r.ids) == 256 and r.ids[sum(r.lengths) :] == [-1] * (256 - sum(r.lengths)) and -1 not in r.ids[: sum(r.lengths)]
+    # Read back by the positions, the pieces make up each document's ids again.
+    found = defaultdict(list)
+    for p in packing.pack(docs, path, capacity=256).orderBy("doc_id", "start").collect():
+        found[p.doc_id] += ids[p.sequence_id].ids[p.offset : p.offset + p.length]
+    once = {i: t for i, t in rows if sum(j == i for j, _ in rows) == 1}
+    assert {i: found[i] for i in once} == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in once.items()}
+
+
 def repeated_words(texts, min_words):
     """Words in runs of ``min_words`` or more that stand at an earlier place too, by comparing all windows; first copies stay whole."""
     first, found = {}, set()

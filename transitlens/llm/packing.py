@@ -25,7 +25,7 @@ from transitlens.llm.work_tables import WorkFolder
 REMEMBERED = 192 << 20
 #: ASCII punctuation but the apostrophe, which may begin a token with letters.
 STOPS = string.punctuation.replace("'", "").encode()
-PIECES = "array<struct<start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint>>"
+PIECES = "array<struct<start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint,ids:binary>>"
 
 
 class WordIds:
@@ -115,7 +115,7 @@ def cut(tokens: int, capacity: int, slack: float) -> list[int]:
     return lengths
 
 
-def pieces(text: F.Column, definition: str, end_id: int, capacity: int, slack: float) -> F.Column:
+def pieces(text: F.Column, definition: str, end_id: int, capacity: int, slack: float, with_ids: bool) -> F.Column:
     end = end_id.to_bytes(4, "little")
 
     @F.pandas_udf(PIECES)
@@ -125,8 +125,9 @@ def pieces(text: F.Column, definition: str, end_id: int, capacity: int, slack: f
             tokens = ids.encode(text or b"") + end
             start, found = 0, []
             for length in cut(len(tokens) // 4, capacity, slack):
-                crc = zlib.crc32(memoryview(tokens)[4 * start : 4 * (start + length)])
-                found.append({"start": start, "length": length, "ids_crc32": crc, "doc_tokens": len(tokens) // 4})
+                own = memoryview(tokens)[4 * start : 4 * (start + length)]
+                found.append({"start": start, "length": length, "ids_crc32": zlib.crc32(own), "doc_tokens": len(tokens) // 4,
+                              "ids": bytes(own) if with_ids else None})
                 start += length
             out.append(found)
         return pd.Series(out)
@@ -152,11 +153,13 @@ def first_fit(capacity: int):
     return fit
 
 
-def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = 4096, slack: float = 0.01) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = 4096, slack: float = 0.01,
+         with_ids: bool = False) -> DataFrame:
     """One row for each piece: where its tokens lie in its document and in its sequence.
 
     Columns: doc_id, start, length, ids_crc32 (of the ids as little-endian 32-bit
-    numbers), doc_tokens, sequence_id, offset.  A document is its token ids and
+    numbers), doc_tokens, sequence_id, offset, and ``ids``, the numbers themselves,
+    if ``with_ids`` asks for them.  A document is its token ids and
     ``end_id``; null texts are empty and still have that id.  Repeated rows are
     packed like others; an empty table gives no rows.  The pieces left when a
     class's last sequence isn't full, fewer than k for class k whatever the
@@ -165,7 +168,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int =
     work = WorkFolder(docs.sparkSession, "packing")
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = f.read()
-    found = docs.select("doc_id", F.explode(pieces(docs["text"], definition, end_id, capacity, slack)).alias("piece"))
+    found = docs.select("doc_id", F.explode(pieces(docs["text"], definition, end_id, capacity, slack, with_ids)).alias("piece"))
     cuts = work.save("pieces", found.select(
         "doc_id", "piece.*", F.floor(F.lit(capacity) / F.col("piece.length")).alias("class"),
         F.xxhash64("doc_id", "piece.start", "piece.ids_crc32").alias("order"), F.lit(1).alias("pieces")))
@@ -180,4 +183,27 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int =
     together = regular.unionByName(rest.groupBy(F.lit("rest")).applyInArrow(first_fit(capacity), schema))
     earlier = Window.partitionBy("sequence_id").orderBy("order", "length").rowsBetween(Window.unboundedPreceding, -1)
     return together.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
-                           F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
+                           F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"), *["ids"] * with_ids)
+
+
+def sequences(docs: DataFrame, tokenizer_path: str, pad_id: int = 0, end_id: int = 2, capacity: int = 4096,
+              slack: float = 0.01) -> DataFrame:
+    """The packed sequences themselves: ``sequence_id, ids, lengths``.
+
+    ``ids`` is an array of ``capacity`` token ids that ends with ``pad_id`` where
+    documents leave room; ``lengths`` are those of the pieces in it, for attention
+    masks and positions that start anew.  An empty table gives no sequences.
+    """
+    placed = pack(docs, tokenizer_path, end_id, capacity, slack, with_ids=True)
+
+    @F.pandas_udf("array<int>")
+    def padded(parts: pd.Series) -> pd.Series:
+        filled = np.full((len(parts), capacity), pad_id, "<i4")
+        for row, own in zip(filled, parts, strict=True):
+            ids = np.frombuffer(b"".join(own), "<i4")
+            row[: len(ids)] = ids
+        return pd.Series(list(filled))
+
+    # A sequence has at most as many pieces as tokens.
+    held = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces"))
+    return held.select("sequence_id", padded("pieces.ids").alias("ids"), F.col("pieces.length").alias("lengths"))
