@@ -39,7 +39,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents of a mix with equal sources in each language, none repeated."""
+    """Documents of a mix that leans towards equal languages and sources, none repeated.
+
+    Small sources stay whole; only those far above an equal share lose documents,
+    until ``MIX_SHARE`` of all words is left.  A mix with equal shares would have to
+    repeat documents or drop most of a large source.
+    """
     prepare(spark)
     return source_mixing.mixed(docs, ["lang", "source"], {}, share=MIX_SHARE, epochs=1)
 
