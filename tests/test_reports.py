@@ -3,6 +3,8 @@
 import datetime as dt
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from transitlens.operators import feed_health, marts, quality, service_days
 from transitlens.plans import builds, jobs
@@ -113,3 +115,35 @@ def test_compaction_drops_exact_repeats_only(spark, scratch):
     assert {tuple(r) for r in builds.compact_log(store, "log", "day").collect()} == {(a, 3, 2), (b, 1, 1)}
     assert sorted(map(str, store.read("log").collect())) == sorted(map(str, spark.createDataFrame(set(rows), "day date, id string, n long").collect()))
     assert {tuple(r) for r in builds.compact_log(store, "log", "day").collect()} == {(a, 2, 2), (b, 1, 1)}
+
+
+def test_compaction_leaves_days_without_repeats_where_they_are(spark, scratch):
+    days = [dt.date(2026, 10, d) for d in (1, 2, 3)]
+    columns = "day date, id string, n long"
+    rows = [(days[0], "x", 1), (days[0], "x", 1), (days[1], "y", None), (None, "z", 1), (None, "z", 1)]
+    store = TableStore(spark, scratch)
+    store.overwrite("log", spark.createDataFrame(rows, columns), partition_by=["day"])
+    place = lambda: {r.day: r.file for r in store.read("log").select("day", F.input_file_name().alias("file")).distinct().collect()}
+    first = place()
+    builds.compact_log(store, "log", "day")
+    second = place()
+    assert {d for d in first if first[d] == second[d]} == {days[1]}
+    # Nothing is left to do, so no new version is written.
+    version = store.current_version("log")
+    assert {tuple(r) for r in builds.compact_log(store, "log", "day").collect()} == {(days[0], 1, 1), (days[1], 1, 1), (None, 1, 1)}
+    assert store.current_version("log") == version
+
+    # Days that lie in several versions can be replaced again, and new days join them.
+    store.replace_partitions("log", spark.createDataFrame([(days[1], "new", 2), (days[2], "v", 3)], columns), "day")
+    assert {tuple(r) for r in store.read("log").collect()} == {
+        (days[0], "x", 1), (days[1], "new", 2), (days[2], "v", 3), (None, "z", 1)}
+
+
+def test_compaction_gathers_a_day_of_many_small_files(spark, scratch):
+    store = TableStore(spark, scratch)
+    log = spark.range(40, numPartitions=8).select(F.lit(dt.date(2026, 10, 1)).alias("day"), "id")
+    log.write.parquet(f"{scratch}-in")
+    store.overwrite("log", spark.read.parquet(f"{scratch}-in").repartition(8), partition_by=["day"])
+    assert len(store.read("log").inputFiles()) == 8
+    builds.compact_log(store, "log", "day")
+    assert len(store.read("log").inputFiles()) == 1 and store.read("log").distinct().count() == 40

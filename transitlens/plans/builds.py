@@ -122,17 +122,29 @@ def overwrite_table(store: TableStore, name: str, df: DataFrame, cluster_by=None
     return stored.agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def compact_log(store: TableStore, name: str, date_col: str, small_file: int = 100_000) -> DataFrame:
+    """Rewrite days of the stored log ``name`` without exact repeats, in few files per day.
 
-def compact_log(store: TableStore, name: str, date_col: str) -> DataFrame:
-    """Rewrite the stored log ``name`` without exact repeats, in few files per day.
-
-    Rows equal in every column are kept once.  The new version replaces the old
-    one at once for all days, so a run that stops halfway changes nothing.
+    Rows equal in every column are kept once.  Only days with repeats, or whose
+    files hold fewer than ``small_file`` rows on average, are read whole and
+    rewritten; to find them, rows are counted by a hash.  The new days replace the
+    old ones at once, so a run that stops halfway changes nothing.
     Returns (day, rows_before, rows_after), days without repeats included.
     """
     before = store.read(name)
-    # Rebalancing splits a day only where it outgrows a file, whatever its share of the log.
-    after = store.overwrite(name, before.distinct().hint("rebalance", date_col), partition_by=[date_col])
+    files = before.groupBy(date_col, F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("n"))
+    scattered = files.groupBy(date_col).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files")).where(
+        F.col("files") > 1 + F.col("n") / small_file)
+    # Different rows of one hash only cost a needless rewrite.
+    repeated = before.groupBy(date_col, F.xxhash64(*before.columns).alias("row")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    days = [r[0] for r in scattered.select(date_col).union(repeated.select(date_col)).distinct().collect()]
+    after = before
+    if days:
+        chosen = F.col(date_col).isin([d for d in days if d is not None])
+        if None in days:
+            chosen = chosen | F.col(date_col).isNull()
+        # Rebalancing splits a day only where it outgrows a file, whatever its share of the log.
+        after = store.replace_partitions(name, before.where(chosen).distinct().hint("rebalance", date_col), date_col)
     counts = before.groupBy(date_col).agg(F.count(F.lit(1)).alias("rows_before"), F.lit(0).alias("rows_after")).unionByName(
         after.groupBy(date_col).agg(F.lit(0).alias("rows_before"), F.count(F.lit(1)).alias("rows_after")))
     return counts.groupBy(date_col).agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))

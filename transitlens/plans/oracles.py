@@ -5,7 +5,8 @@ answer ``NAME`` from the landed input tables and from other such names.
 ``oracle_sql(name)`` chains a file with everything it reads (found after
 FROM/JOIN) into one ``WITH`` statement, in dependency order, so the text
 runs as a single query over views named after the input tables.  The SQL
-is written for DuckDB.
+is written for DuckDB.  Stop events have no SQL: what builds on them reads
+them as one more table, ``stop_event_fact``.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def available() -> list[str]:
 QUERIES_WITH_SQL = [
     "stage_routes", "stage_stops", "stage_trips", "stage_stop_times", "stage_calendar", "stage_shapes",
     "route_dim", "service_dim", "trip_dim", "shape_dim", "zone_boundary_clean", "zone_dim", "stop_dim",
-    "service_times", "stop_event_fact", "route_segments", "corridor_tagging", "corridor_speed",
+    "service_times", "route_segments", "corridor_tagging", "corridor_speed",
     "stop_visit_map", "route_trip_counts", "route_lengths", "zone_service", "trip_starts_by_hour",
     "stop_explorer", "top_stops", "busiest_bus_stops", "top_zones", "route_search", "longest_routes",
     "corridor_select", "corridor_speed_matrix", "corridor_summary", "stop_extent", "filter_options",
@@ -79,7 +80,9 @@ class _Lazy(dict):
 
 
 def all_oracles() -> dict[str, str]:
-    return {n: oracle_sql(n) for n in QUERIES_WITH_SQL}
+    """The SQL that reads nothing but landed input tables."""
+    texts = {n: oracle_sql(n) for n in QUERIES_WITH_SQL}
+    return {n: sql for n, sql in texts.items() if "stop_event_fact" not in _READS.findall(sql)}
 
 
 ORACLE_SQL = _Lazy()

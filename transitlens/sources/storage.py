@@ -17,6 +17,7 @@ import hashlib
 import json
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -124,8 +125,16 @@ class TableStore:
 
     def _version(self, name: str, version: str) -> DataFrame:
         folder = f"{self.table_dir(name)}/{version}"
-        schema = StructType.fromJson(json.loads(read_text(self.spark, f"{folder}/{COMMIT_MARKER}")))
-        return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
+        marker = json.loads(read_text(self.spark, f"{folder}/{COMMIT_MARKER}"))
+        schema = StructType.fromJson(marker)
+        if "partitions" not in marker:
+            return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
+        parts = [
+            self.spark.read.schema(schema).option("basePath", f"{self.table_dir(name)}/{home}")
+            .parquet(*[f"{self.table_dir(name)}/{home}/{p}" for p in partitions]).select(*schema.names)
+            for home, partitions in marker["partitions"].items()
+        ]
+        return reduce(DataFrame.unionAll, parts)
 
     def read_if_built_from(self, name: str, origin: str) -> DataFrame | None:
         """The stored table ``name``, if its newest version was built from ``origin``."""
@@ -168,6 +177,29 @@ class TableStore:
         # Partition columns come back last from a partitioned folder; restore the order.
         return self.spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
+    def replace_partitions(self, name: str, df: DataFrame, column: str) -> DataFrame:
+        """Replace those partitions of table ``name`` that ``df`` has rows of; returns the stored table.
+
+        The table must be partitioned by ``column``.  The new version holds the
+        replaced partitions only and names the versions where the others lie.
+        """
+        last = self.current_version(name)
+        table = self.table_dir(name)
+        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(f"{table}/{version}")
+
+        def partitions(of: str) -> list[str]:
+            return [n for n in list_names(self.spark, f"{table}/{of}") if n.startswith(f"{column}=")]
+
+        marker = json.loads(read_text(self.spark, f"{table}/{last}/{COMMIT_MARKER}"))
+        new = set(partitions(version))
+        homes = {version: sorted(new)}
+        for home, names in marker.get("partitions", {last: partitions(last)}).items():
+            homes[home] = sorted(set(names) - new)
+        marker["partitions"] = {home: names for home, names in homes.items() if names}
+        write_text(self.spark, f"{table}/{version}/{COMMIT_MARKER}", json.dumps(marker))
+        return self._version(name, version)
+
 
 def append_partitioned(df: DataFrame, path: str, date_col: str) -> None:
     """Append rows under one folder per ``date_col`` value; existing folders only gain files.
