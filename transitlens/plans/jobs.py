@@ -17,7 +17,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.operators import feed_health, insights, marts, quality, realtime, service_days
+from transitlens.operators import feed_health, insights, marts, quality, realtime, riders, service_days
 from transitlens.operators.realtime import LIVE, REPLAY
 from transitlens.plans import checks
 from transitlens.plans.model import RealtimeModel, StaticModel, realtime_model
@@ -189,6 +189,13 @@ def stop_headway_gaps(spark, tables_dir, first_date: str = "2026-10-05", last_da
     return service_days.stop_headway_gaps(m.service_times, m.stage_trips, m.service_dim, first_date, last_date)
 
 
+@job
+def fleet_requirement(spark, tables_dir, first_date: str = "2026-10-05", last_date: str = "2026-10-11"):
+    """How many vehicles the timetable needs: per date and mode, the most trips under way at once."""
+    m = _static(spark, tables_dir)
+    return service_days.fleet_requirement(m.trip_dim, m.service_times, m.service_dim, first_date, last_date)
+
+
 # selections ------------------------------------------------------------------
 @job
 def stop_explorer(spark, tables_dir, route_type: int = 3, zone: str | None = None):
@@ -321,6 +328,19 @@ def service_delivery_report(spark, tables_dir, first_date: str = "2026-09-28", l
     return service_days.service_delivery_report(m.stage_trips, m.service_dim, realtime_model(m).rt_log_typed, first_date, last_date)
 
 
+@job
+def arrival_prediction_accuracy(spark, tables_dir):
+    """How far riders can trust predicted arrivals, over the whole update log."""
+    return riders.arrival_prediction_accuracy(realtime_model(_static(spark, tables_dir)).rt_log_typed)
+
+
+@job
+def passenger_wait_time(spark, tables_dir):
+    """What uneven running costs passengers: mean waits per route, as run and as planned, over the whole update log."""
+    m = _static(spark, tables_dir)
+    return riders.passenger_wait_time(realtime_model(m).rt_log_typed, riders.scheduled_arrivals(m.service_times, m.stage_trips))
+
+
 @job
 def data_as_of(spark, tables_dir, **window):
     return insights.data_as_of(_delay_mart(spark, tables_dir, **window))
