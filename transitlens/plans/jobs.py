@@ -17,12 +17,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.operators import feed_health, insights, marts, quality, realtime, riders, service_days
+from transitlens.operators import feed_health, insights, marts, quality, realtime, riders, service_days, staging
 from transitlens.operators.realtime import LIVE, REPLAY
 from transitlens.plans import checks
 from transitlens.plans.model import RealtimeModel, StaticModel, realtime_model
 from transitlens.session import job
-from transitlens.sources.storage import TableStore, shared_dir
+from transitlens.sources.storage import TableStore, ensure_checkpoint_dir, shared_dir
+from transitlens.sources.tables import stream_table
+from transitlens.streaming import alerts
 from transitlens.streaming.status import parse_poll_status
 
 DEFAULT_POLL_AS_OF = checks.DEFAULT_POLL_AS_OF
@@ -341,6 +343,24 @@ def passenger_wait_time(spark, tables_dir):
     return riders.passenger_wait_time(realtime_model(m).rt_log_typed, riders.scheduled_arrivals(m.service_times, m.stage_trips))
 
 
+@job
+def severe_delay_alerts(spark, tables_dir, minutes: int = 10):
+    """One alert for each trip run that an update reports ``minutes`` or more late.
+
+    Reads the update log as a stream.  A later call goes on from where the last one
+    stopped, unless the timetable or ``minutes`` has changed: then it starts anew.
+    """
+    m = _static(spark, tables_dir)
+    state = hashlib.sha1(f"{minutes} {m.origin()}".encode()).hexdigest()[:12]
+    store = TableStore(spark, f"{model_store(spark, tables_dir).root}/alerts-{state}")
+    ensure_checkpoint_dir(spark)
+    # Every batch needs the arrivals, and none needs the rest of the timetable.
+    due = riders.scheduled_arrivals(m.service_times, m.stage_trips).distinct().checkpoint()
+    log = staging.rt_log_typed(stream_table(spark, tables_dir, "rt_update_log"))
+    alerts.keep_alerts(log, due, store, f"{store.root}/progress", minutes, {"availableNow": True}).awaitTermination()
+    return store.read(alerts.TABLE)
+
+
 @job
 def data_as_of(spark, tables_dir, **window):
     return insights.data_as_of(_delay_mart(spark, tables_dir, **window))

@@ -68,6 +68,7 @@ QUERIES_WITH_SQL = [
     "top_delay_increases", "route_punctuality", "not_null_checks", "unique_checks", "unique_key_checks", "replay_rows_check",
     "feed_header_check", "timetable_reference_check", "stop_headway_gaps", "service_delivery_report", "delay_by_local_hour",
     "shape_distance_check", "fleet_requirement", "arrival_prediction_accuracy", "passenger_wait_time",
+    "severe_delay_alerts",
 ]
 
 

@@ -37,6 +37,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
@@ -117,8 +122,9 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        v = self.current_version(name)
+    def read(self, name: str, version: str | None = None) -> DataFrame:
+        """The stored table ``name``: its newest version, or the one given."""
+        v = version or self.current_version(name)
         if v is None:
             raise FileNotFoundError(f"no committed version of table {name!r} under {self.root}")
         return self._version(name, v)
