@@ -17,7 +17,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.operators import feed_health, insights, marts, quality, realtime, riders, service_days, staging
+from transitlens.operators import feed_health, forecast, insights, journeys, marts, quality, realtime, riders, service_days, staging
 from transitlens.operators.realtime import LIVE, REPLAY
 from transitlens.plans import checks
 from transitlens.plans.model import RealtimeModel, StaticModel, realtime_model
@@ -198,6 +198,17 @@ def fleet_requirement(spark, tables_dir, first_date: str = "2026-10-05", last_da
     return service_days.fleet_requirement(m.trip_dim, m.service_times, m.service_dim, first_date, last_date)
 
 
+@job
+def earliest_arrivals(spark, tables_dir, from_stop_id: str = "10000", service_date: str = "2026-10-07",
+                      depart_seconds: int = 8 * 3600, walk_metres: float = 400):
+    """Where passengers can get from a stop on a date, and how soon."""
+    m = _static(spark, tables_dir)
+    running = m.stage_trips.join(service_days.running_services(m.service_dim, service_date, service_date), "service_id")
+    visits = m.service_times.join(running, "trip_id", "left_semi").select(
+        "trip_id", "stop_sequence", "stop_id", F.col("scheduled_arrival_seconds").alias("arrival"), F.col("scheduled_departure_seconds").alias("departure"))
+    return journeys.earliest_arrivals(visits, journeys.walks(m.stage_stops, walk_metres), from_stop_id, depart_seconds)
+
+
 # selections ------------------------------------------------------------------
 @job
 def stop_explorer(spark, tables_dir, route_type: int = 3, zone: str | None = None):
@@ -343,6 +354,14 @@ def passenger_wait_time(spark, tables_dir):
     return riders.passenger_wait_time(realtime_model(m).rt_log_typed, riders.scheduled_arrivals(m.service_times, m.stage_trips))
 
 
+@job
+def delay_forecast(spark, tables_dir, first_date: str = "2026-10-08"):
+    """How late trips from ``first_date`` on will be at the second half of their stops, learned from the days before."""
+    rt = _rt(spark, tables_dir)
+    delays = realtime.rt_delay_fact(realtime.latest_stop_updates(rt.rt_log_typed), rt.static.stop_event_fact, rt.static.tz)
+    return forecast.delay_forecast(realtime.trip_delay_steps(delays), first_date)
+
+
 @job
 def severe_delay_alerts(spark, tables_dir, minutes: int = 10):
     """One alert for each trip run that an update reports ``minutes`` or more late.
