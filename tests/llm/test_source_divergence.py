@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from transitlens.llm import source_divergence
@@ -64,6 +65,14 @@ def test_distances_of_runs_equal_those_of_whole_columns():
         assert source_divergence.run_distance(*runs) == np.abs(a - b).sum()
 
 
+def test_two_sources_make_one_pair_whatever_the_order_of_a_blocks_rows():
+    rows = [{"source": s, "absent": 1, "ends": [2], "shares": [share]} for s, share in (("a", 5), ("b", 7), ("c", 4))]
+    key = pa.scalar("en"), pa.scalar(0)
+    pairs = source_divergence._distances(key, pa.Table.from_pylist(rows))
+    assert pairs == source_divergence._distances(key, pa.Table.from_pylist(rows[::-1]))
+    assert sorted(pairs["value"].to_pylist()) == [2, 4, 6]
+
+
 def test_an_empty_table_gives_no_report(spark):
     docs = spark.createDataFrame([], "text string, lang string, source string")
     assert source_divergence.source_divergence(docs).count() == 0

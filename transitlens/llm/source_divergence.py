@@ -140,7 +140,11 @@ def run_distance(ends: np.ndarray, shares: np.ndarray, other_ends: np.ndarray, o
 
 
 def _distances(key: tuple, columns: pa.Table) -> pa.Table:
-    """Distances of every two sources within one block."""
+    """Distances of every two sources within one block.
+
+    Rows come in any order.  Sorted by source, two sources make the same pair in every block.
+    """
+    columns = columns.sort_by("source")
     names, absent = columns["source"].to_pylist(), columns["absent"].to_pylist()
     ends = [np.array(e, np.int64) for e in columns["ends"].to_pylist()]
     shares = [np.where((s := np.array(v, np.int64)) < 0, a, s) for v, a in zip(columns["shares"].to_pylist(), absent, strict=True)]
