@@ -15,7 +15,7 @@ INPUTS = ["gtfs_routes", "gtfs_stops", "gtfs_trips", "gtfs_stop_times", "gtfs_ca
 @pytest.fixture
 def tables(tmp_path):
     for name in INPUTS:
-        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path / f"{name}.parquet")
     return str(tmp_path)
 
 
