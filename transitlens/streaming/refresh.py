@@ -7,19 +7,28 @@ recomputed over the whole retained window from the stored log, and each
 replaces its previous version atomically (see ``TableStore``).  The result
 is idempotent: rerunning a batch after a restart writes the same tables.
 The window is bounded (one replay day, or since local yesterday), so the
-work per batch does not grow with the log's history.
+work per batch does not grow with the log's history.  The number of batches
+must not grow with the number of files either, which ingest leaves in each day's
+folder: read the log with ``log_stream_reader``, which cuts batches by size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from transitlens.plans.model import RealtimeModel, StaticModel
 
 REALTIME_TABLES = ["latest_stop_updates", "rt_delay_fact", "delay_propagation"]
+#: Size of the log files that one batch takes at most.
+BATCH_BYTES = 1 << 30
+
+
+def log_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of the stored log whose batches are bounded by size, however many files hold it."""
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
 def rebuild_realtime(static: StaticModel, log: DataFrame, **window) -> dict[str, DataFrame]:
