@@ -23,7 +23,7 @@ from transitlens.streaming import ingest
 from transitlens.streaming.flatten import flatten_messages
 from transitlens.streaming.gtfs_rt import decode_entity, encode_entity
 from transitlens.streaming.metadata import message_metadata
-from transitlens.streaming.refresh import refresh_delay_marts
+from transitlens.streaming.refresh import log_stream_reader, refresh_delay_marts
 from transitlens.streaming.status import parse_poll_status, poll_status_messages
 
 STOP_TIME_COLS = MEMBER_COLUMNS["stop_times.txt"]
@@ -248,6 +248,15 @@ def test_refresh_over_stream_equals_batch(spark, scratch):
     assert spark_rows(static.store.read("delay_propagation")) == spark_rows(expected)
 
 
+def test_refresh_batches_do_not_grow_with_the_number_of_files(spark, scratch):
+    spark.range(60).repartition(20).write.parquet(f"{scratch}/log")
+    batches = []
+    query = log_stream_reader(spark).schema("id long").parquet(f"{scratch}/log").writeStream.foreachBatch(
+        lambda batch, _: batches.append(batch.count())).option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+    ingest.run_to_end([query])
+    assert batches == [60]
+
+
 def test_message_sink_round_trip(spark, scratch):
     msgs = spark.read.parquet(f"{data_dir('sf0.001')}/trip_update_messages.parquet")
     write_messages(msgs, "gtfs.trip_updates", folder=f"{scratch}/out")
