@@ -122,6 +122,21 @@ def overwrite_table(store: TableStore, name: str, df: DataFrame, cluster_by=None
     return stored.agg(F.count(F.lit(1)).alias("row_count"))
 
 
+#: Rows of one file of a compacted day, about.
+FILE_ROWS = 500_000
+
+
+def distinct_by_day(log: DataFrame, date_col: str, sizes: DataFrame) -> DataFrame:
+    """The distinct rows of ``log``, dealt out by day in parts of about ``FILE_ROWS`` rows; ``sizes`` has each day's rows ``n``.
+
+    Equal rows meet in one part of their day, so one shuffle finds the repeats and lays out the files.
+    """
+    parts = sizes.select(F.col(date_col).alias("_day"), F.ceil(F.col("n") / FILE_ROWS).alias("_parts"))
+    dealt = log.join(F.broadcast(parts), F.col(date_col).eqNullSafe(F.col("_day"))).select(
+        *log.columns, F.pmod(F.xxhash64(*log.columns), F.col("_parts")).alias("_part"))
+    return dealt.repartition(date_col, "_part").distinct().drop("_part")
+
+
 def compact_log(store: TableStore, name: str, date_col: str, small_file: int = 100_000) -> DataFrame:
     """Rewrite days of the stored log ``name`` without exact repeats, in few files per day.
 
@@ -143,8 +158,8 @@ def compact_log(store: TableStore, name: str, date_col: str, small_file: int = 1
         chosen = F.col(date_col).isin([d for d in days if d is not None])
         if None in days:
             chosen = chosen | F.col(date_col).isNull()
-        # Rebalancing splits a day only where it outgrows a file, whatever its share of the log.
-        after = store.replace_partitions(name, before.where(chosen).distinct().hint("rebalance", date_col), date_col)
+        sizes = files.groupBy(date_col).agg(F.sum("n").alias("n"))
+        after = store.replace_partitions(name, distinct_by_day(before.where(chosen), date_col, sizes), date_col)
     counts = before.groupBy(date_col).agg(F.count(F.lit(1)).alias("rows_before"), F.lit(0).alias("rows_after")).unionByName(
         after.groupBy(date_col).agg(F.lit(0).alias("rows_before"), F.count(F.lit(1)).alias("rows_after")))
     return counts.groupBy(date_col).agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))
