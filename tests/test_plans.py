@@ -2,12 +2,16 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 from transitlens.operators import realtime
 from transitlens.operators.staging import rt_log_typed
+from transitlens.plans import builds
 from transitlens.plans.model import StaticModel, realtime_model
 from transitlens.sources.storage import TableStore, append_partitioned
+from transitlens.sources.timetable_versions import row_changes
 
 
 def _plan(df) -> str:
@@ -87,3 +91,19 @@ def test_segments_of_stored_events_take_one_exchange(spark, scratch):
 
 def test_zone_counts_do_not_copy_the_events(spark):
     assert "Expand" not in _plan(StaticModel(spark, data_dir("sf0.001")).zone_service)
+
+
+def test_repeats_are_dropped_and_days_laid_out_in_one_shuffle(spark):
+    log = spark.createDataFrame([(d, v) for d in ("a", "b", None) for v in (1, 1, 2, None, None)], "day string, v long")
+    kept = builds.distinct_by_day(log, "day", log.groupBy("day").agg(F.count(F.lit(1)).alias("n")))
+    assert _plan(kept).split("BroadcastExchange")[0].count("Exchange hashpartitioning") == 1
+    assert spark_rows(kept) == spark_rows(log.distinct())
+
+
+def test_deliveries_are_compared_after_one_shuffle_of_their_rows(spark):
+    old, new = (spark.createDataFrame(rows, "id string, v long") for rows in ([("a", 1), ("a", 1), ("b", None)], [("a", 1), ("b", None), ("c", 3)]))
+    changes = row_changes({0: old, 1: new}, 2)
+    plan = _plan(changes)
+    # Rows are copied for each delivery above the exchange, not below it.
+    assert plan.count("Exchange ") == 1 and plan.index("Generate ") < plan.index("Exchange ")
+    assert {tuple(r) for r in changes.where("delivery = 1").collect()} == {("a", 1, 1, 1, -1), ("b", None, 1, 1, 0), ("c", 3, 1, 1, 1)}

@@ -15,16 +15,18 @@ DELIVERIES = "deliveries"
 def row_changes(deliveries: dict[int, DataFrame], end: int) -> DataFrame:
     """For each numbered delivery below ``end`` and each row: how often it occurs, and the change since the number before.
 
-    Every row counts for its own delivery and against the next one, so that one
-    grouping compares any number of deliveries.  Nulls equal each other.
+    A row is shuffled once, with its count in each delivery, and compared where
+    it is grouped, so that one grouping serves any number of deliveries.  Nulls
+    equal each other.
     """
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
                   [rows.withColumn("delivery", F.lit(number)) for number, rows in deliveries.items()])
     columns = [c for c in rows.columns if c != "delivery"]
-    own = F.struct("delivery", F.lit(1).alias("total"), F.lit(1).alias("change"))
-    following = F.struct((F.col("delivery") + 1).alias("delivery"), F.lit(0).alias("total"), F.lit(-1).alias("change"))
-    return rows.select(*columns, F.inline(F.array(own, following))).where(F.col("delivery") < end).groupBy("delivery", *columns).agg(
-        F.sum("total").alias("total"), F.sum("change").alias("change"))
+    counted = rows.groupBy(*columns).agg(*[F.count_if(F.col("delivery") == number).alias(f"in_{number}") for number in deliveries])
+    count = lambda number: F.col(f"in_{number}") if number in deliveries else F.lit(0).cast("long")
+    changes = [F.struct(F.lit(number).alias("delivery"), count(number).alias("total"), (count(number) - count(number - 1)).alias("change"))
+               for number in range(end)]
+    return counted.select(*columns, F.inline(F.array(*changes))).where("total > 0 or change <> 0")
 
 
 class TimetableVersions:
