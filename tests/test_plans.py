@@ -107,3 +107,16 @@ def test_deliveries_are_compared_after_one_shuffle_of_their_rows(spark):
     # Rows are copied for each delivery above the exchange, not below it.
     assert plan.count("Exchange ") == 1 and plan.index("Generate ") < plan.index("Exchange ")
     assert {tuple(r) for r in changes.where("delivery = 1").collect()} == {("a", 1, 1, 1, -1), ("b", None, 1, 1, 0), ("c", 3, 1, 1, 1)}
+
+
+def test_reused_tables_are_stored_compressed(spark):
+    plan = _plan(StaticModel(spark, data_dir("sf0.001"), reuse=True).stop_event_fact)
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
+
+
+def test_stored_events_are_sorted_within_each_file(spark, scratch):
+    store = TableStore(spark, scratch)
+    StaticModel(spark, data_dir("sf0.001"), store).materialize("stop_event_fact")
+    for file in store.read("stop_event_fact").inputFiles():
+        keys = [r.route_id or "" for r in spark.read.parquet(file).select("route_id").coalesce(1).collect()]
+        assert keys == sorted(keys)

@@ -22,7 +22,7 @@ from transitlens.operators.realtime import LIVE, REPLAY
 from transitlens.plans import checks
 from transitlens.plans.model import RealtimeModel, StaticModel, realtime_model
 from transitlens.session import job
-from transitlens.sources.storage import TableStore, ensure_checkpoint_dir, shared_dir
+from transitlens.sources.storage import TableStore, ensure_checkpoint_dir, shared_dir, stored_copy
 from transitlens.sources.tables import stream_table
 from transitlens.streaming import alerts
 from transitlens.streaming.status import parse_poll_status
@@ -325,13 +325,13 @@ def delay_by_local_hour(spark, tables_dir, mode: str = REPLAY, **window):
 def observed_corridor_speed(spark, tables_dir, max_kmh: int = 80):
     """How fast city corridors are really travelled, over the whole update log."""
     m = _static(spark, tables_dir, reuse=True)
-    segments = marts.corridor_segments(m.route_segments).checkpoint()
+    segments = stored_copy(marts.corridor_segments(m.route_segments), "corridor-segments")
     # Only updates at corridor stops matter, and all updates of a stop stay together.
     ends = [segments.select("trip_id", F.col(f"{end}_stop_sequence").alias("stop_sequence"), F.col(f"{end}_stop_id").alias("stop_id"))
             for end in ("from", "to")]
     log = realtime_model(m).rt_log_typed.join(ends[0].union(ends[1]).distinct(), ["trip_id", "stop_sequence", "stop_id"], "left_semi")
     delays = realtime.rt_delay_fact(realtime.latest_stop_updates(log), m.stop_event_fact, m.tz)
-    return marts.observed_corridor_speed(segments, delays.checkpoint(), max_kmh)
+    return marts.observed_corridor_speed(segments, stored_copy(delays, "corridor-delays"), max_kmh)
 
 
 @job

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transitlens import __version__
 from transitlens.functions.timeconv import NETWORK_TZ
 from transitlens.operators import dimensions, facts, geo, marts, realtime, staging
-from transitlens.sources.storage import ensure_checkpoint_dir, files_state
+from transitlens.sources.storage import files_state, stored_copy
 from transitlens.sources.tables import RAW_TIMETABLE, read_table, table_path
 
 # Layout keys of the stored tables that grow with the network: rows are
@@ -28,9 +28,14 @@ from transitlens.sources.tables import RAW_TIMETABLE, read_table, table_path
 CLUSTER_KEYS = {
     "stop_dim": ["lga_name", "stop_id"],
     "trip_dim": ["route_id", "service_id", "trip_id"],
+    "rt_delay_fact": ["route_id", "stop_id", "trip_id"],
+}
+
+# The two largest tables are only sorted by such keys within each file: a range
+# shuffle of all their columns would cost more than the rest of their build.
+SORT_KEYS = {
     "stop_event_fact": ["route_id", "stop_id", "trip_id"],
     "route_segments": ["route_id", "from_stop_id", "trip_id"],
-    "rt_delay_fact": ["route_id", "stop_id", "trip_id"],
 }
 
 PARTITION_KEYS = {
@@ -40,7 +45,7 @@ PARTITION_KEYS = {
 
 
 # Tables several reports read; with ``reuse=True`` each is computed once and
-# checkpointed (to the shared ``spark.checkpoint.dir``) instead of recomputed per report.
+# stored (under the shared ``spark.checkpoint.dir``) instead of recomputed per report.
 REUSED = ("stop_dim", "trip_dim", "stop_event_fact")
 
 
@@ -60,8 +65,7 @@ class StaticModel:
         if name in self._stored:
             return self._stored[name]
         if self.reuse and name in REUSED:
-            ensure_checkpoint_dir(self.spark)
-            self._stored[name] = build().checkpoint(eager=True)
+            self._stored[name] = stored_copy(build(), name)
             return self._stored[name]
         return build()
 
@@ -78,7 +82,7 @@ class StaticModel:
         origin = self.origin()
         df = getattr(self, name)
         self._stored[name] = self.store.overwrite(
-            name, df, partition_by=PARTITION_KEYS.get(name), cluster_by=CLUSTER_KEYS.get(name), origin=origin
+            name, df, partition_by=PARTITION_KEYS.get(name), cluster_by=CLUSTER_KEYS.get(name), origin=origin, sort_by=SORT_KEYS.get(name)
         )
         return self._stored[name]
 

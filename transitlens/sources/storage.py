@@ -102,6 +102,13 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/transitlens-runs/{purpose}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def stored_copy(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new shared folder and read back: as durable as a checkpoint, but compressed."""
+    folder = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 class TableStore:
     """Named tables under one root folder, replaced whole and atomically."""
 
@@ -157,12 +164,15 @@ class TableStore:
         partition_by: list[str] | None = None,
         cluster_by: list[str] | None = None,
         origin: str | None = None,
+        sort_by: list[str] | None = None,
     ) -> DataFrame:
         """Replace table ``name`` by ``df``; returns the stored table read back.
 
         ``cluster_by`` range-partitions and sorts rows by those keys so that
         Parquet min/max statistics prune row groups on them; ``partition_by``
-        writes one folder per value.  Layout never changes the rows.
+        writes one folder per value; ``sort_by`` only sorts what each task
+        writes, so that page statistics prune within every file, and needs no
+        shuffle.  Layout never changes the rows.
         ``origin`` notes what the table is built from, for ``read_if_built_from``.
         """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -170,8 +180,8 @@ class TableStore:
         out = df
         if cluster_by:
             out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-        elif partition_by:
-            out = out.sortWithinPartitions(*partition_by)
+        elif partition_by or sort_by:
+            out = out.sortWithinPartitions(*(partition_by or []), *(sort_by or []))
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
