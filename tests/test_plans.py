@@ -120,3 +120,10 @@ def test_stored_events_are_sorted_within_each_file(spark, scratch):
     for file in store.read("stop_event_fact").inputFiles():
         keys = [r.route_id or "" for r in spark.read.parquet(file).select("route_id").coalesce(1).collect()]
         assert keys == sorted(keys)
+
+
+def test_appended_days_have_few_files_however_many_tasks_write(spark, scratch):
+    log = spark.range(240).select("id", F.concat(F.lit("d"), F.col("id") % 3).alias("day")).repartition(8)
+    append_partitioned(log, f"{scratch}/log", "day")
+    stored = spark.read.parquet(f"{scratch}/log")
+    assert len(stored.inputFiles()) == 3 and stored.count() == 240

@@ -220,9 +220,11 @@ class TableStore:
 def append_partitioned(df: DataFrame, path: str, date_col: str) -> None:
     """Append rows under one folder per ``date_col`` value; existing folders only gain files.
 
+    Rows are dealt out by date first, in parts of moderate size: each task then
+    sorts little and writes few files, however much of the input it reads.
     An empty input writes no data file and creates no partition folder.
     """
-    df.write.mode("append").partitionBy(date_col).parquet(path)
+    df.hint("rebalance", date_col).write.mode("append").partitionBy(date_col).parquet(path)
 
 
 def partition_row_counts(spark: SparkSession, path: str, date_col: str) -> DataFrame:
