@@ -32,7 +32,7 @@ from transitlens.llm.work_tables import WorkFolder, with_address
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 #: Words whose hashes a task remembers.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 250_000
 #: Verifying one shingle costs this share of one look-up.
 VERIFY = 0.1
 
