@@ -84,9 +84,15 @@ def test_segments_of_stored_events_take_one_exchange(spark, scratch):
     fresh = static.route_segments
     static.materialize("stop_event_fact")
     plan = _plan(static.route_segments)
+    # Events just stored lie in buckets by trip.
+    assert plan.count("Exchange ") == 0 and "Bucketed: true" in plan
+    assert spark_rows(static.route_segments) == spark_rows(fresh)
+    later = StaticModel(spark, data_dir("sf0.001"), static.store)
+    assert later.use_current("stop_event_fact") is not None
+    plan = _plan(later.route_segments)
     # With adaptive execution the initial plan shows each exchange once.
     assert plan.count("Exchange ") == 1 and "Exchange hashpartitioning(trip_id" in plan
-    assert spark_rows(static.route_segments) == spark_rows(fresh)
+    assert spark_rows(later.route_segments) == spark_rows(fresh)
 
 
 def test_zone_counts_do_not_copy_the_events(spark):

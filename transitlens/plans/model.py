@@ -38,6 +38,10 @@ SORT_KEYS = {
     "route_segments": ["route_id", "from_stop_id", "trip_id"],
 }
 
+# Stop events leave their joins dealt out by trip.  Stored in buckets by trip they
+# stay so, and the segments, which follow each trip, need no shuffle.
+BUCKET_KEYS = {"stop_event_fact": "trip_id"}
+
 PARTITION_KEYS = {
     "latest_stop_updates": ["ingested_date"],
     "rt_delay_fact": ["ingested_date"],
@@ -82,7 +86,8 @@ class StaticModel:
         origin = self.origin()
         df = getattr(self, name)
         self._stored[name] = self.store.overwrite(
-            name, df, partition_by=PARTITION_KEYS.get(name), cluster_by=CLUSTER_KEYS.get(name), origin=origin, sort_by=SORT_KEYS.get(name)
+            name, df, partition_by=PARTITION_KEYS.get(name), cluster_by=CLUSTER_KEYS.get(name), origin=origin, sort_by=SORT_KEYS.get(name),
+            bucket_by=BUCKET_KEYS.get(name),
         )
         return self._stored[name]
 
@@ -162,7 +167,8 @@ class StaticModel:
     def route_segments(self) -> DataFrame:
         def build() -> DataFrame:
             events = self.stop_event_fact
-            # Stored events lie by route and stop; fresh ones come from the trip join and lie by trip already.
+            # Fresh events come from the trip join and lie by trip already, as do those in buckets just stored:
+            # Spark then leaves this step out.  Events stored by an earlier run are dealt out once.
             return facts.route_segments(events.repartition("trip_id") if "stop_event_fact" in self._stored else events)
 
         return self._get("route_segments", build)

@@ -165,6 +165,7 @@ class TableStore:
         cluster_by: list[str] | None = None,
         origin: str | None = None,
         sort_by: list[str] | None = None,
+        bucket_by: str | None = None,
     ) -> DataFrame:
         """Replace table ``name`` by ``df``; returns the stored table read back.
 
@@ -172,6 +173,8 @@ class TableStore:
         Parquet min/max statistics prune row groups on them; ``partition_by``
         writes one folder per value; ``sort_by`` only sorts what each task
         writes, so that page statistics prune within every file, and needs no
+        shuffle; ``bucket_by`` (with ``sort_by``) keeps rows of one key together, and
+        the returned table's joins, windows and groups by that key need no
         shuffle.  Layout never changes the rows.
         ``origin`` notes what the table is built from, for ``read_if_built_from``.
         """
@@ -180,16 +183,26 @@ class TableStore:
         out = df
         if cluster_by:
             out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        elif bucket_by:
+            out = out.repartition(bucket_by)
         elif partition_by or sort_by:
             out = out.sortWithinPartitions(*(partition_by or []), *(sort_by or []))
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+        entry = f"{name}_{version}".replace("-", "_")
+        if bucket_by:
+            # Only the catalog knows of buckets; the files are a table like any other.
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            writer.bucketBy(buckets, bucket_by).sortBy(*sort_by).saveAsTable(entry, format="parquet", path=target)
+        else:
+            writer.parquet(target)
         if origin:
             write_text(self.spark, f"{target}/{ORIGIN}", origin)
         # An empty partitioned table has no file that tells its schema, so the marker keeps it.
         write_text(self.spark, f"{target}/{COMMIT_MARKER}", df.schema.json())
+        if bucket_by:
+            return self.spark.table(entry)
         # Partition columns come back last from a partitioned folder; restore the order.
         return self.spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
