@@ -95,6 +95,17 @@ def test_segments_of_stored_events_take_one_exchange(spark, scratch):
     assert spark_rows(later.route_segments) == spark_rows(fresh)
 
 
+def test_clocks_are_derived_after_the_joins(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(StaticModel(spark, data_dir("sf0.001")).stop_event_fact)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "scheduled_arrival_seconds" in plan and "scheduled_arrival_seconds" not in plan[plan.index("SortMergeJoin"):]
+
+
 def test_zone_counts_do_not_copy_the_events(spark):
     assert "Expand" not in _plan(StaticModel(spark, data_dir("sf0.001")).zone_service)
 

@@ -19,44 +19,33 @@ TRIP_COLUMNS = [
 ]
 
 
-def service_times(staged_stop_times: DataFrame) -> DataFrame:
-    """Clocks to service-day seconds, departure hour (mod 24) and time-of-day bucket.
+VISIT_COLUMNS = ["trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time", "shape_dist_traveled"]
+CLOCK_COLUMNS = ["scheduled_arrival_seconds", "scheduled_departure_seconds", "departure_hour", "departure_time_bucket"]
+
+
+def with_clocks(visits: DataFrame) -> DataFrame:
+    """``visits`` with service-day seconds, departure hour (mod 24) and time-of-day bucket.
 
     Each clock is matched and split once into a parts column; seconds, hour
     and bucket are derived from it in later projections (which Catalyst keeps
     separate rather than repeating the regular expression).
     """
-    parsed = staged_stop_times.select(
-        "trip_id",
-        "stop_id",
-        "stop_sequence",
-        "arrival_time",
-        "departure_time",
-        "shape_dist_traveled",
-        clock_parts(F.col("arrival_time")).alias("_arr"),
-        clock_parts(F.col("departure_time")).alias("_dep"),
-    )
+    parsed = visits.select("*", clock_parts(F.col("arrival_time")).alias("_arr"), clock_parts(F.col("departure_time")).alias("_dep"))
     timed = parsed.select(
-        "*",
+        *visits.columns,
         parts_seconds(F.col("_arr")).alias("scheduled_arrival_seconds"),
         parts_seconds(F.col("_dep")).alias("scheduled_departure_seconds"),
         parts_hour_of_day(F.col("_dep")).alias("departure_hour"),
     )
-    return timed.select(
-        "trip_id",
-        "stop_id",
-        "stop_sequence",
-        "arrival_time",
-        "departure_time",
-        "scheduled_arrival_seconds",
-        "scheduled_departure_seconds",
-        "departure_hour",
-        departure_bucket(F.col("departure_hour")).alias("departure_time_bucket"),
-        "shape_dist_traveled",
-    )
+    return timed.select("*", departure_bucket(F.col("departure_hour")).alias("departure_time_bucket"))
 
 
-def stop_event_fact(timed_stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
+def service_times(staged_stop_times: DataFrame) -> DataFrame:
+    """Stop times with their clocks as service-day seconds, departure hour and time-of-day bucket."""
+    return with_clocks(staged_stop_times.select(*VISIT_COLUMNS)).select(*VISIT_COLUMNS[:-1], *CLOCK_COLUMNS, VISIT_COLUMNS[-1])
+
+
+def stop_event_fact(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
     """Every timetabled stop visit with trip, route, stop, zone and clock attributes.
 
     Unknown trips drop the visit (inner join); unknown stops keep it with
@@ -68,11 +57,14 @@ def stop_event_fact(timed_stop_times: DataFrame, trips: DataFrame, stops: DataFr
     shuffling the largest fact again.  The stop dimension is usually small
     enough for AQE to broadcast at run time; when it is not, a hot stop is a
     skewed key and AQE's skew-join handling splits its partition.
+
+    Clock attributes follow from a visit's own times, so they are derived after
+    the joins and never shuffled.
     """
     t = trips.select("trip_id", *TRIP_COLUMNS)
     s = stops.select("stop_id", "stop_name", "stop_lat", "stop_lon", "lga_name")
-    joined = timed_stop_times.join(s, "stop_id", "left").join(t, "trip_id")
-    return joined.select(
+    joined = stop_times.select(*VISIT_COLUMNS).join(s, "stop_id", "left").join(t, "trip_id")
+    return with_clocks(joined).select(
         "trip_id",
         "stop_id",
         "stop_sequence",
@@ -83,10 +75,7 @@ def stop_event_fact(timed_stop_times: DataFrame, trips: DataFrame, stops: DataFr
         "lga_name",
         "arrival_time",
         "departure_time",
-        "scheduled_arrival_seconds",
-        "scheduled_departure_seconds",
-        "departure_hour",
-        "departure_time_bucket",
+        *CLOCK_COLUMNS,
         "shape_dist_traveled",
     )
 

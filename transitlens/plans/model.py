@@ -160,7 +160,7 @@ class StaticModel:
     @property
     def stop_event_fact(self) -> DataFrame:
         return self._get(
-            "stop_event_fact", lambda: facts.stop_event_fact(self.service_times, self.trip_dim, self.stop_dim)
+            "stop_event_fact", lambda: facts.stop_event_fact(self.stage_stop_times, self.trip_dim, self.stop_dim)
         )
 
     @property
