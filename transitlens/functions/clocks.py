@@ -12,31 +12,21 @@ def is_valid_clock(clock: Column) -> Column:
     return F.coalesce(clock.rlike(CLOCK_PATTERN), F.lit(False))
 
 
-def clock_seconds(clock: Column) -> Column:
-    """Seconds since service-day midnight, without wrapping at 24 h; null if invalid."""
-    parts = F.split(clock, ":")
-    seconds = (
-        parts.getItem(0).cast("bigint") * 3600
-        + parts.getItem(1).cast("bigint") * 60
-        + parts.getItem(2).cast("bigint")
-    )
-    # Indexing happens only for valid text, so a bad clock never raises.
-    return F.when(is_valid_clock(clock), seconds)
-
-
-def clock_hour_of_day(clock: Column) -> Column:
-    """The clock's hour modulo 24; null if the clock is invalid."""
-    return F.when(is_valid_clock(clock), F.pmod(F.split(clock, ":").getItem(0).cast("bigint"), F.lit(24)))
+def _hours(clock: Column) -> Column:
+    return F.substring_index(clock, ":", 1).cast("bigint")
 
 
-def clock_parts(clock: Column) -> Column:
-    """``[h, m, s]`` as bigints for a valid clock, else null; parse once, derive the rest."""
-    return F.when(is_valid_clock(clock), F.transform(F.split(clock, ":"), lambda p: p.cast("bigint")))
-
+def clock_seconds(clock: Column) -> Column:
+    """Seconds since service-day midnight, without wrapping at 24 h; null if invalid.
 
-def parts_seconds(parts: Column) -> Column:
-    return parts[0] * 3600 + parts[1] * 60 + parts[2]
+    Minutes and seconds are the digits at fixed places from the end, which costs
+    far less than splitting the text into an array.
+    """
+    minutes, seconds = F.substring(clock, -5, 2).cast("bigint"), F.substring(clock, -2, 2).cast("bigint")
+    # Digits are read only from valid text, so a bad clock never raises.
+    return F.when(is_valid_clock(clock), _hours(clock) * 3600 + minutes * 60 + seconds)
 
 
-def parts_hour_of_day(parts: Column) -> Column:
-    return F.pmod(parts[0], F.lit(24))
+def clock_hour_of_day(clock: Column) -> Column:
+    """The clock's hour modulo 24; null if the clock is invalid."""
+    return F.when(is_valid_clock(clock), F.pmod(_hours(clock), F.lit(24)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlens.functions.clocks import clock_parts, parts_hour_of_day, parts_seconds
+from transitlens.functions.clocks import clock_hour_of_day, clock_seconds
 from transitlens.functions.labels import departure_bucket
 
 TRIP_COLUMNS = [
@@ -24,18 +24,12 @@ CLOCK_COLUMNS = ["scheduled_arrival_seconds", "scheduled_departure_seconds", "de
 
 
 def with_clocks(visits: DataFrame) -> DataFrame:
-    """``visits`` with service-day seconds, departure hour (mod 24) and time-of-day bucket.
-
-    Each clock is matched and split once into a parts column; seconds, hour
-    and bucket are derived from it in later projections (which Catalyst keeps
-    separate rather than repeating the regular expression).
-    """
-    parsed = visits.select("*", clock_parts(F.col("arrival_time")).alias("_arr"), clock_parts(F.col("departure_time")).alias("_dep"))
-    timed = parsed.select(
-        *visits.columns,
-        parts_seconds(F.col("_arr")).alias("scheduled_arrival_seconds"),
-        parts_seconds(F.col("_dep")).alias("scheduled_departure_seconds"),
-        parts_hour_of_day(F.col("_dep")).alias("departure_hour"),
+    """``visits`` with service-day seconds, departure hour (mod 24) and time-of-day bucket."""
+    timed = visits.select(
+        "*",
+        clock_seconds(F.col("arrival_time")).alias("scheduled_arrival_seconds"),
+        clock_seconds(F.col("departure_time")).alias("scheduled_departure_seconds"),
+        clock_hour_of_day(F.col("departure_time")).alias("departure_hour"),
     )
     return timed.select("*", departure_bucket(F.col("departure_hour")).alias("departure_time_bucket"))
 
